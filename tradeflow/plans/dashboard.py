@@ -159,3 +159,146 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh every panel over the whole store into a new folder."""
     return dashboard_refresh(spark, dashboard_rows(spark, tables_dir),
                              scratch_path(spark, "dashboard"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw tables as views) for the jobs above, with
+# their default parameters. Tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+_ROWS = f"rows AS ({STORE_ROWS_SQL})"
+_HOUR = 3_600_000
+
+
+def _count_top_sql(key: str, n: int, extra: str = "", extra_name: str = "") -> str:
+    """Rows relabelled into top-n by count + Other, with an optional column
+    ``extra_name`` computed as ``extra``."""
+    sel_extra = f", {extra} AS {extra_name}" if extra else ""
+    lab_extra = f", {extra_name}" if extra else ""
+    return f"""
+kept AS (SELECT {key} AS k{sel_extra} FROM rows WHERE t IS NOT NULL AND {key} IS NOT NULL),
+per_key AS (SELECT k, count(*) AS n FROM kept GROUP BY k),
+top AS (SELECT k FROM per_key ORDER BY n DESC, k ASC LIMIT {n}),
+lab AS (SELECT CASE WHEN top.k IS NULL THEN 'Other' ELSE kept.k END AS s,
+               top.k IS NULL AS is_other{lab_extra}
+        FROM kept LEFT JOIN top ON kept.k = top.k)"""
+
+
+MOST_ACTIVE_SYMBOLS_SQL = f"""
+WITH {_ROWS}, {_count_top_sql('symbol', 5)}
+SELECT s AS symbol, is_other, count(*)::BIGINT AS trades FROM lab GROUP BY s, is_other
+"""
+
+SIDE_SHARE_SQL = f"""
+WITH {_ROWS}, {_count_top_sql('side', 5)},
+agg AS (SELECT s, is_other, count(*)::BIGINT AS trades FROM lab GROUP BY s, is_other)
+SELECT s AS side, is_other, trades, 100.0 * trades / sum(trades) OVER () AS pct FROM agg
+"""
+
+TOP_TERMS_OTHER_SQL = f"""
+WITH {_ROWS}, {_count_top_sql('symbol', 5)}
+SELECT s AS term, is_other, count(*)::DOUBLE AS value FROM lab GROUP BY s, is_other
+"""
+
+ACTIVITY_HEATMAP_SQL = f"""
+WITH {_ROWS}, {_count_top_sql('symbol', 5, f"t - (t % {_HOUR})", "b")},
+agg AS (SELECT s, is_other, b, count(*)::BIGINT AS trades FROM lab GROUP BY s, is_other, b),
+series AS (SELECT DISTINCT s, is_other FROM agg),
+bounds AS (SELECT min(b) AS lo, max(b) AS hi FROM agg),
+grid AS (SELECT s, is_other, unnest(generate_series(lo, hi, {_HOUR})) AS b FROM series, bounds)
+SELECT s AS symbol, is_other, make_timestamp(b * 1000) AS bucket_start, trades
+FROM grid LEFT JOIN agg USING (s, is_other, b)
+"""
+
+HOUR_OF_DAY_HEATMAP_SQL = f"""
+WITH {_ROWS}, {_count_top_sql('symbol', 5, f"CAST((t % 86400000) // {_HOUR} AS INTEGER)", "hour")},
+agg AS (SELECT s, is_other, hour, count(*)::BIGINT AS trades FROM lab GROUP BY s, is_other, hour),
+series AS (SELECT DISTINCT s, is_other FROM agg),
+grid AS (SELECT s, is_other, CAST(unnest(generate_series(0, 23)) AS INTEGER) AS hour FROM series)
+SELECT s AS symbol, is_other, hour, trades FROM grid LEFT JOIN agg USING (s, is_other, hour)
+"""
+
+
+def _median_over_time_sql(key: str, n: int) -> str:
+    return f"""
+WITH {_ROWS},
+kept AS (SELECT {key} AS k, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+                t - (t % {_HOUR}) AS b
+         FROM rows WHERE t IS NOT NULL AND {key} IS NOT NULL),
+per_key AS (SELECT k, median(price) AS m FROM kept GROUP BY k),
+top AS (SELECT k FROM per_key ORDER BY m DESC NULLS LAST, k ASC LIMIT {n}),
+lab AS (SELECT CASE WHEN top.k IS NULL THEN 'Other' ELSE kept.k END AS s,
+               top.k IS NULL AS is_other, b, price
+        FROM kept LEFT JOIN top ON kept.k = top.k),
+agg AS (SELECT s, is_other, b, median(price) AS median_price FROM lab GROUP BY s, is_other, b),
+series AS (SELECT DISTINCT s, is_other FROM agg),
+bounds AS (SELECT min(b) AS lo, max(b) AS hi FROM agg),
+grid AS (SELECT s, is_other, unnest(generate_series(lo, hi, {_HOUR})) AS b FROM series, bounds)
+SELECT s AS {key}, is_other, make_timestamp(b * 1000) AS bucket_start, median_price
+FROM grid LEFT JOIN agg USING (s, is_other, b)
+"""
+
+
+PRICE_BY_SYMBOL_OVER_TIME_SQL = _median_over_time_sql("symbol", 3)
+PRICE_BY_SIDE_OVER_TIME_SQL = _median_over_time_sql("side", 3)
+
+QUANTITY_BY_PREDICTION_SQL = f"""
+WITH {_ROWS},
+agg AS (SELECT prediction, median(CASE WHEN isnan(quantity) THEN NULL ELSE quantity END) AS median_quantity
+        FROM rows WHERE t IS NOT NULL AND prediction IS NOT NULL GROUP BY prediction),
+grid AS (SELECT CAST(unnest(generate_series(min(prediction), max(prediction))) AS INTEGER) AS prediction FROM agg)
+SELECT prediction, median_quantity FROM grid LEFT JOIN agg USING (prediction)
+"""
+
+PRICE_BY_PREDICTION_OVER_TIME_SQL = f"""
+WITH {_ROWS},
+agg AS (SELECT t - (t % {_HOUR}) AS b, prediction,
+               median(CASE WHEN isnan(price) THEN NULL ELSE price END) AS median_price
+        FROM rows WHERE t IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL),
+preds AS (SELECT CAST(unnest(generate_series(min(prediction), max(prediction))) AS INTEGER) AS prediction FROM agg),
+buckets AS (SELECT unnest(generate_series(min(b), max(b), {_HOUR})) AS b FROM agg),
+grid AS (SELECT b, prediction FROM buckets, preds)
+SELECT make_timestamp(b * 1000) AS bucket_start, prediction, median_price
+FROM grid LEFT JOIN agg USING (b, prediction)
+"""
+
+DATE_HISTOGRAM_FILLED_SQL = f"""
+WITH {_ROWS},
+agg AS (SELECT symbol AS series, t - (t % {_HOUR}) AS b, count(*)::BIGINT AS trades
+        FROM rows WHERE t IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL),
+series AS (SELECT DISTINCT series FROM agg),
+bounds AS (SELECT min(b) AS lo, max(b) AS hi FROM agg),
+grid AS (SELECT series, unnest(generate_series(lo, hi, {_HOUR})) AS b FROM series, bounds)
+SELECT series, make_timestamp(b * 1000) AS bucket_start, trades FROM grid LEFT JOIN agg USING (series, b)
+"""
+
+DATE_HISTOGRAM_AUTO_SQL = f"""
+WITH {_ROWS},
+b AS (SELECT min(t) AS lo, max(t) AS hi, max(t) - min(t) AS span FROM rows WHERE t IS NOT NULL),
+ladder AS (SELECT unnest([1000, 5000, 10000, 30000, 60000, 300000, 600000, 1800000, 3600000,
+                          10800000, 43200000, 86400000, 604800000, 2592000000]) AS w),
+pick AS (SELECT coalesce((SELECT min(w) FROM ladder, b WHERE span / w <= 100), 2592000000) AS w)
+SELECT span::BIGINT AS span_ms, w::BIGINT AS width_ms,
+       ((hi - hi % w) - (lo - lo % w)) // w + 1 AS buckets
+FROM b, pick
+"""
+
+NUMERIC_HISTOGRAM_SQL = f"""
+WITH {_ROWS},
+agg AS (SELECT CAST(floor(prediction / 1.0) AS BIGINT) AS k, count(*)::BIGINT AS rows
+        FROM rows WHERE t IS NOT NULL AND prediction IS NOT NULL GROUP BY ALL),
+grid AS (SELECT unnest(generate_series(min(k), max(k))) AS k FROM agg)
+SELECT CAST(k AS DOUBLE) AS bin, rows FROM grid LEFT JOIN agg USING (k)
+"""
+
+STORE_UNION_SQL = """
+SELECT doc_id, store_index, trade_id, price, quantity, symbol, side, is_block_trade,
+       reduce_position_indicator, "timestamp", is_buy, prediction, original_time
+FROM trade_store WHERE store_index GLOB 'trades-live*'
+"""
+
+TIME_RANGE_SQL = f"""
+WITH {_ROWS}
+SELECT doc_id, symbol, price, make_timestamp(t * 1000) AS trade_time FROM rows
+WHERE t >= 1772409600000 AND t < 1772712000000
+"""
