@@ -178,3 +178,30 @@ FROM parsed
 BUY_FLAG_SQL = PARSED_TRADES_SQL + """
 SELECT record_id, side, CASE WHEN side = 'Buy' THEN 1.0 ELSE 0.0 END::DOUBLE AS is_buy FROM parsed
 """
+
+
+#: Columns of the enriched store, in order; ``trade_date`` is its partition.
+ENRICHED_COLUMNS = (
+    "record_id", "trade_id", "original_time", "event_time", "timestamp", "price", "quantity",
+    "symbol", "side", "is_block_trade", "reduce_position_indicator", "is_buy", "scored",
+    "prediction", "trade_date")
+
+
+def enrich_records(records: DataFrame, model=None) -> DataFrame:
+    """Topic records -> enriched store rows (``ENRICHED_COLUMNS``).
+
+    Stateless and one row per record, so it serves a backfill and a stream
+    alike; with a model the forest scores rows in the same JVM stage.
+    """
+    from tradeflow.operators.model import score
+
+    parsed = parse_trades(records)
+    enriched = score(with_buy_flag(with_trade_timestamp(parsed)), model)
+    return enriched.select(*ENRICHED_COLUMNS)
+
+
+def write_store(rows: DataFrame, target: str) -> None:
+    """Append enriched rows to a store folder partitioned by ``trade_date``;
+    the first write creates it. Rows without a time land in the NULL
+    partition."""
+    rows.write.mode("append").partitionBy("trade_date").parquet(target)

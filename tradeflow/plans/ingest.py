@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.operators import trades
-from tradeflow.sources.tables import TRADE_RECORDS, read_table
+from tradeflow.operators.model import score
+from tradeflow.operators.requests import serve_requests
+from tradeflow.plans.training import fitted_store_model
+from tradeflow.session import scratch_path
+from tradeflow.sources.tables import SCORE_REQUESTS, TRADE_RECORDS, read_table
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,5 +41,29 @@ def buy_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trades.with_buy_flag(parsed).select("record_id", "side", "is_buy")
 
 
-def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+def score_fallback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record scored with the store-trained model; unusable features
+    give prediction 0 with ``scored`` false."""
+    parsed = trades.with_buy_flag(trades.parse_trades(topic_records(spark, tables_dir)))
+    return score(parsed, fitted_store_model(spark, tables_dir)).select(
+        "record_id", "price", "quantity", "is_buy", "scored", "prediction")
+
+
+def batch_enrich(spark: SparkSession, records: DataFrame, target: str, model=None) -> DataFrame:
+    """Backfill: enrich every record, append to the store at ``target``
+    (partitioned by trade date) and return the store as read back."""
+    trades.write_store(trades.enrich_records(records, model), target)
+    return spark.read.parquet(target).select(*trades.ENRICHED_COLUMNS)
+
+
+def batch_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the landed topic into a new store, scored with the
+    store-trained model."""
+    return batch_enrich(spark, topic_records(spark, tables_dir), scratch_path(spark, "store"),
+                        fitted_store_model(spark, tables_dir))
+
+
+def serve_score_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every landed scoring request with the store-trained model."""
+    return serve_requests(read_table(spark, tables_dir, SCORE_REQUESTS),
+                          fitted_store_model(spark, tables_dir))
