@@ -216,3 +216,57 @@ def export_history_json(spark: SparkSession, docs: DataFrame, path: str) -> Data
 def export_history_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_history_json(spark, store_rows(spark, tables_dir),
                                scratch_path(spark, "history-json"))
+
+
+# --- scheduled refits ----------------------------------------------------------
+
+def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_root: str,
+                          every_ms: int = 86_400_000, trailing_ms: int = 2 * 86_400_000,
+                          **forest) -> DataFrame:
+    """Refit the forest every ``every_ms`` on the trailing ``trailing_ms`` of
+    labelled trades, and score the following interval with each new model.
+
+    Returns one row per refit: ``refit_at, model_path, train_rows,
+    scored_rows, hits, hit_rate``. The schedule (a handful of refit times over
+    the store's span) is the only driver-side loop; every fit and every score
+    is a distributed job. The labelled rows are written once to the
+    checkpoint folder so each refit reads a short lineage.
+    """
+    labelled = labels.store_labels(store_docs, by="symbol")
+    path = scratch_path(spark, "retraining-rows")
+    labels.training_set(labelled).join(
+        labelled.select("doc_id", "trade_time_ms"), on="doc_id").write.parquet(path)
+    rows = spark.read.parquet(path)
+    bounds = rows.agg(F.min("trade_time_ms").alias("lo"), F.max("trade_time_ms").alias("hi")).first()
+    if bounds.lo is None:
+        raise ValueError("no labelled trades to train on")
+    first = bounds.lo + trailing_ms
+    first -= first % every_ms
+    reports = []
+    refit_at = first
+    while refit_at <= bounds.hi:
+        t = F.col("trade_time_ms")
+        train = rows.where((t >= refit_at - trailing_ms) & (t < refit_at))
+        nxt = rows.where((t >= refit_at) & (t < refit_at + every_ms))
+        fitted = model.fit_direction_model(train, **forest)
+        model_path = model.save_model(fitted, f"{models_root.rstrip('/')}/refit-{refit_at}")
+        scored = model.score(nxt, model.load_model(model_path))
+        reports.append(
+            scored.agg(F.count(F.lit(1)).alias("scored_rows"),
+                       F.sum((F.col("prediction") == F.col("target")).cast("bigint")).alias("hits"))
+            .select(F.timestamp_millis(F.lit(refit_at)).alias("refit_at"),
+                    F.lit(model_path).alias("model_path"),
+                    F.lit(train.count()).cast("bigint").alias("train_rows"),
+                    "scored_rows", F.coalesce("hits", F.lit(0)).alias("hits"),
+                    (F.col("hits") / F.col("scored_rows")).alias("hit_rate")))
+        refit_at += every_ms
+    out = reports[0]
+    for frame in reports[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def continuous_retraining_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily refits on the trailing two days of the store."""
+    return continuous_retraining(spark, store_rows(spark, tables_dir),
+                                 scratch_path(spark, "retrained-models"))
