@@ -96,6 +96,34 @@ def is_finite(value: Column) -> Column:
         ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), F.lit(False))
 
 
+def field_variant(doc: Column, key: str) -> Column:
+    """The value of top-level ``key`` as a variant; NULL when the key is
+    absent or the document is not an object."""
+    return F.variant_get(doc, _path(key), "variant")
+
+
+def text_of(value: Column, kind: Column) -> Column:
+    """A field variant holding a JSON string, as text (other types: NULL)."""
+    return F.when(kind == "STRING", F.variant_get(value, "$", "string"))
+
+
+def long_of(value: Column, kind: Column) -> Column:
+    """A field variant holding a JSON integer, as a long."""
+    return F.when(kind == "BIGINT", F.variant_get(value, "$", "bigint"))
+
+
+def bool_of(value: Column, kind: Column) -> Column:
+    """A field variant holding a JSON boolean."""
+    return F.when(kind == "BOOLEAN", F.variant_get(value, "$", "boolean"))
+
+
+def number_of(value: Column, kind: Column) -> Column:
+    """A field variant holding a JSON number or decimal text, as a double."""
+    return (F.when(kind == "STRING",
+                   decimal_text_to_double(F.variant_get(value, "$", "string")))
+            .when(is_number_kind(kind), F.variant_get(value, "$", "double")))
+
+
 def _path(key: str) -> str:
     # Bracket notation keeps any key, whatever characters it holds.
     return "$['" + key.replace("'", "\\'") + "']"

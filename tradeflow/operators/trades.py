@@ -35,37 +35,43 @@ TOPIC_RECORD_SCHEMA = ("record_id bigint, topic_partition int, record_offset big
 REQUIRED_FIELDS = ("trade_id", "original_time", "price", "quantity", "side", "symbol")
 
 
-def _field_columns(doc: Column) -> list[Column]:
-    return [
-        jf.text_field(doc, "i").alias("trade_id"),
-        jf.long_field(doc, "T").alias("original_time"),
-        jf.number_field(doc, "p").alias("price"),
-        jf.number_field(doc, "v").alias("quantity"),
-        jf.text_field(doc, "s").alias("symbol"),
-        jf.text_field(doc, "S").alias("side"),
-        jf.bool_field(doc, "BT").alias("is_block_trade"),
-        jf.bool_field(doc, "RPI").alias("reduce_position_indicator"),
-    ]
+_CONVERT = {"trade_id": jf.text_of, "original_time": jf.long_of, "price": jf.number_of,
+            "quantity": jf.number_of, "symbol": jf.text_of, "side": jf.text_of,
+            "is_block_trade": jf.bool_of, "reduce_position_indicator": jf.bool_of}
 
 
 def parse_documents(records: DataFrame, keep: Sequence[str] = ("record_id",),
                     value_col: str = "value") -> DataFrame:
-    """Records -> ``keep`` columns, ``_raw`` text, ``_doc`` variant.
-
-    The variant is computed once per record in its own projection; the field
-    extraction that follows reads it instead of re-parsing the text.
-    """
+    """Records -> ``keep`` columns, ``_raw`` text and ``_doc`` variant."""
     raw = F.col(value_col).cast("string")
     return records.select(*keep, raw.alias("_raw")).withColumn(
         "_doc", jf.parse_variant(F.col("_raw")))
 
 
+def _typed_fields(docs: DataFrame, keep: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Parsed documents -> ``keep``, ``extra`` and the eight typed fields.
+
+    Each wire field is located once (a small sub-variant) and its JSON type
+    read once; the conversions then work on those columns. Every step is its
+    own projection, so no per-field expression re-walks the whole document.
+    """
+    located = docs.select(*keep, *extra, *[jf.field_variant(F.col("_doc"), key).alias(f"_v_{name}")
+                                           for name, key in TRADE_FIELDS])
+    typed = located.select(*keep, *extra, *[F.col(f"_v_{n}") for n, _ in TRADE_FIELDS],
+                           *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_k_{n}")
+                             for n, _ in TRADE_FIELDS])
+    return typed.select(*keep, *extra, *[
+        _CONVERT[n](F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(n) for n, _ in TRADE_FIELDS])
+
+
 def parse_trades(records: DataFrame, keep: Sequence[str] = ("record_id",),
                  value_col: str = "value") -> DataFrame:
-    """One typed row per topic record: ``keep`` columns + the eight fields."""
-    docs = parse_documents(records, keep, value_col)
-    doc = F.when(jf.is_object(F.col("_doc")), F.col("_doc"))
-    return docs.select(*keep, *_field_columns(doc))
+    """One typed row per topic record: ``keep`` columns + the eight fields.
+
+    A value that is not a JSON object has no top-level keys, so all eight
+    fields come out NULL without a separate check.
+    """
+    return _typed_fields(parse_documents(records, keep, value_col), keep)
 
 
 def malformed_report(records: DataFrame, keep: Sequence[str] = ("record_id",),
@@ -76,10 +82,9 @@ def malformed_report(records: DataFrame, keep: Sequence[str] = ("record_id",),
     ``not_json`` and ``bad_fields``: the names among trade id, time, price,
     quantity, side and symbol that are NULL or not finite, in that order.
     """
-    docs = parse_documents(records, keep, value_col)
-    is_obj = jf.is_object(F.col("_doc"))
-    doc = F.when(is_obj, F.col("_doc"))
-    fields = docs.select(*keep, "_raw", (~is_obj).alias("not_json"), *_field_columns(doc))
+    docs = parse_documents(records, keep, value_col).withColumn(
+        "not_json", ~jf.is_object(F.col("_doc")))
+    fields = _typed_fields(docs, keep, ("_raw", "not_json"))
     bad = []
     for name in REQUIRED_FIELDS:
         cond = F.col(name).isNull()

@@ -16,7 +16,12 @@ from tradeflow.sources import topic
 from tradeflow.sources.catalog import instrument_catalog
 from tradeflow.sources.frames import frames_to_trades
 from tradeflow.sources.tables import (
-    FEED_FRAMES, INSTRUMENT_RESPONSES, TRADE_STORE, read_table)
+    FEED_FRAMES, INSTRUMENT_RESPONSES, TRADE_STORE, read_table, spread_for_cpu)
+
+
+def landed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed frames, spread over the cores for parsing."""
+    return spread_for_cpu(read_table(spark, tables_dir, FEED_FRAMES))
 
 
 def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,18 +74,18 @@ def default_universe(spark: SparkSession, tables_dir: str, which: str = "latest"
 
 def frames_to_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per trade element of the landed feed frames."""
-    return frames_to_trades(read_table(spark, tables_dir, FEED_FRAMES))
+    return frames_to_trades(landed_frames(spark, tables_dir))
 
 
 def subscribed_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade elements of frames on exactly a subscribed channel."""
-    return subscriptions.subscribed_trades(read_table(spark, tables_dir, FEED_FRAMES),
+    return subscriptions.subscribed_trades(landed_frames(spark, tables_dir),
                                            default_universe(spark, tables_dir))
 
 
 def subscribed_trades_suffix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade elements of frames whose topic ends with a subscribed symbol."""
-    return subscriptions.subscribed_trades_suffix(read_table(spark, tables_dir, FEED_FRAMES),
+    return subscriptions.subscribed_trades_suffix(landed_frames(spark, tables_dir),
                                                   default_universe(spark, tables_dir))
 
 
@@ -95,7 +100,7 @@ def publish_feed_trades(frames: DataFrame, symbols: DataFrame, target: str,
 def publish_feed_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the landed frames' subscribed trades (universe of the earliest
     successful reply) to a folder and read the records back."""
-    frames = read_table(spark, tables_dir, FEED_FRAMES)
+    frames = landed_frames(spark, tables_dir)
     symbols = default_universe(spark, tables_dir, "earliest")
     path = scratch_path(spark, "published-trades")
     publish_feed_trades(frames, symbols, path)

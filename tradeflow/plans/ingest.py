@@ -9,13 +9,14 @@ from tradeflow.operators.model import score
 from tradeflow.operators.requests import serve_requests
 from tradeflow.plans.training import fitted_store_model
 from tradeflow.session import scratch_path
-from tradeflow.sources.tables import SCORE_REQUESTS, TRADE_RECORDS, read_table
+from tradeflow.sources.tables import SCORE_REQUESTS, TRADE_RECORDS, read_table, spread_for_cpu
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed trade topic, in the declared wire schema."""
-    return spark.read.schema(trades.TOPIC_RECORD_SCHEMA).parquet(
-        f"{tables_dir.rstrip('/')}/{TRADE_RECORDS}.parquet")
+    """The landed trade topic, in the declared wire schema, spread over the
+    cores for parsing."""
+    return spread_for_cpu(spark.read.schema(trades.TOPIC_RECORD_SCHEMA).parquet(
+        f"{tables_dir.rstrip('/')}/{TRADE_RECORDS}.parquet"))
 
 
 def parse_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
