@@ -13,6 +13,7 @@ batch backfills and the streaming job, and they fuse into one codegen stage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,8 +61,28 @@ def _typed_fields(docs: DataFrame, keep: Sequence[str], extra: Sequence[str] = (
     typed = located.select(*keep, *extra, *[F.col(f"_v_{n}") for n, _ in TRADE_FIELDS],
                            *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_k_{n}")
                              for n, _ in TRADE_FIELDS])
-    return typed.select(*keep, *extra, *[
+    fields = typed.select(*keep, *extra, *[
         _CONVERT[n](F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(n) for n, _ in TRADE_FIELDS])
+    return observe_parse(fields)
+
+
+def observe_parse(fields: DataFrame, name: str | None = None) -> DataFrame:
+    """Attach parse-quality metrics (records, records without a time, price
+    or symbol) to the parsed rows.
+
+    The metrics node also fixes where parsing happens in the plan: filters
+    written on the typed fields stay above it instead of being pushed, with
+    the whole JSON parse inlined, into the scan (where the parse would run
+    again, and before any repartitioning that spreads the parse over cores).
+    Batch jobs read the metrics through an ``Observation`` or the listener
+    bus; streams report them in each query progress.
+    """
+    name = name or f"trade_parse_{uuid.uuid4().hex[:12]}"
+    return fields.observe(
+        name, F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("original_time").isNull()).alias("without_time"),
+        F.count_if(F.col("price").isNull()).alias("without_price"),
+        F.count_if(F.col("symbol").isNull()).alias("without_symbol"))
 
 
 def parse_trades(records: DataFrame, keep: Sequence[str] = ("record_id",),

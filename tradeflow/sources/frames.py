@@ -9,6 +9,8 @@ without a ``data`` array give no rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,14 @@ FRAME_SCHEMA = "topic string, data array<string>"
 def parse_frames(frames: DataFrame, message_col: str = "message") -> DataFrame:
     """Frames -> ``frame_id, received_at, topic, _data`` (one parse per frame)."""
     env = F.from_json(F.col(message_col), FRAME_SCHEMA)
-    return frames.select("frame_id", "received_at", env.alias("_f")).select(
+    parsed = frames.select("frame_id", "received_at", env.alias("_f")).select(
         "frame_id", "received_at", F.col("_f.topic").alias("topic"),
         F.col("_f.data").alias("_data"))
+    # The metrics node keeps topic filters from being pushed into the scan
+    # with the parse inlined, so each frame is parsed once.
+    return parsed.observe(f"frame_parse_{uuid.uuid4().hex[:12]}",
+                          F.count(F.lit(1)).alias("frames"),
+                          F.count_if(F.col("_data").isNull()).alias("without_data"))
 
 
 def unnest_frames(parsed: DataFrame) -> DataFrame:
