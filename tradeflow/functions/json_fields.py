@@ -48,24 +48,6 @@ def is_number_kind(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def text_field(doc: Column, key: str) -> Column:
-    """A JSON string value as text; any other JSON type gives NULL."""
-    return F.when(json_kind(doc, key) == "STRING",
-                  F.variant_get(doc, _path(key), "string"))
-
-
-def long_field(doc: Column, key: str) -> Column:
-    """A JSON integer as a long; a quoted number or a fraction gives NULL."""
-    return F.when(json_kind(doc, key) == "BIGINT",
-                  F.variant_get(doc, _path(key), "bigint"))
-
-
-def bool_field(doc: Column, key: str) -> Column:
-    """A JSON boolean; the text ``"true"`` gives NULL."""
-    return F.when(json_kind(doc, key) == "BOOLEAN",
-                  F.variant_get(doc, _path(key), "boolean"))
-
-
 def decimal_text_to_double(text: Column) -> Column:
     """Decimal text -> double. ``NaN`` and ``Infinity`` words give NaN and
     infinities; any other text (empty, words, ``1,5``) gives NULL."""
@@ -76,20 +58,6 @@ def decimal_text_to_double(text: Column) -> Column:
             .when(low.isin(*NEG_INF_WORDS), F.lit(float("-inf"))))
 
 
-def number_field(doc: Column, key: str) -> Column:
-    """A JSON number, or a JSON string holding decimal text, as a double."""
-    kind = json_kind(doc, key)
-    return (F.when(kind == "STRING",
-                   decimal_text_to_double(F.variant_get(doc, _path(key), "string")))
-            .when(is_number_kind(kind), F.variant_get(doc, _path(key), "double")))
-
-
-def finite_number_field(doc: Column, key: str) -> Column:
-    """Like :func:`number_field`, but NaN and infinities give NULL."""
-    value = number_field(doc, key)
-    return F.when(is_finite(value), value)
-
-
 def is_finite(value: Column) -> Column:
     """True for a non-NULL, non-NaN, finite double (never NULL)."""
     return F.coalesce(

@@ -14,7 +14,7 @@ equals the plain global ``lead``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json_fields import is_finite
@@ -28,10 +28,6 @@ LABEL_COLUMNS = ("doc_id", "symbol", "trade_time_ms", "price", "quantity", "is_b
                  "next_price", "target")
 
 
-def _order_key() -> Column:
-    return F.struct(F.col("trade_time_ms"), F.col("trade_id"), F.col("doc_id"))
-
-
 def next_price_labels(rows: DataFrame, by: str | None = None,
                       bucket_width_ms: int = LABEL_BUCKET_MS,
                       id_col: str = "doc_id") -> DataFrame:
@@ -51,7 +47,9 @@ def next_price_labels(rows: DataFrame, by: str | None = None,
              F.col(id_col).asc()]
     inside = Window.partitionBy(*part, "_b").orderBy(*order)
     kept = kept.withColumn("_next_inside", F.lead("price").over(inside))
-    key = F.struct(F.col("trade_time_ms"), F.col("trade_id"), F.col(id_col))
+    # Same order as the window: time, trade id with NULL first, then id.
+    key = F.struct(F.col("trade_time_ms"), F.col("trade_id").isNotNull(), F.col("trade_id"),
+                   F.col(id_col))
     firsts = kept.groupBy(*part, "_b").agg(F.min_by("price", key).alias("_first"))
     across = Window.partitionBy(*part).orderBy("_b")
     firsts = firsts.select(*part, "_b", F.lead("_first").over(across).alias("_next_bucket"))
@@ -79,10 +77,11 @@ def store_labels_with_prediction(store_rows: DataFrame, by: str | None = "symbol
     return labelled.select(*LABEL_COLUMNS, "prediction")
 
 
-def training_set(labels: DataFrame) -> DataFrame:
-    """The model's features and label: ``doc_id, price, quantity, is_buy, target``."""
+def training_set(labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model's features and label: ``doc_id, price, quantity, is_buy,
+    target`` (plus any ``keep`` columns)."""
     return (labels.where(is_finite(F.col("quantity")))
-            .select("doc_id", "price", "quantity", "is_buy", "target"))
+            .select("doc_id", "price", "quantity", "is_buy", "target", *keep))
 
 
 # Reference SQL (DuckDB) over the raw ``trade_store`` view, default pattern.

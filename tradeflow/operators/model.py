@@ -31,14 +31,21 @@ MAX_DEPTH = 8
 
 
 def forest_pipeline(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DEPTH,
-                    max_bins: int = 32, feature_subset: str = "1") -> Pipeline:
-    """An unfitted pipeline: assemble the three features, grow the forest."""
+                    max_bins: int = 32, feature_subset: str = "1",
+                    max_memory_mb: int = 1024) -> Pipeline:
+    """An unfitted pipeline: assemble the three features, grow the forest.
+
+    ``max_memory_mb`` lets each pass over the data split more tree nodes at
+    once (fewer passes); node ids are cached between passes instead of being
+    recomputed by walking every tree for every row.
+    """
     assembler = VectorAssembler(inputCols=list(_INPUTS), outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction",
         rawPredictionCol="_raw_prediction", probabilityCol="_probability",
         numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
-        featureSubsetStrategy=feature_subset)
+        featureSubsetStrategy=feature_subset, maxMemoryInMB=max_memory_mb, cacheNodeIds=True,
+        checkpointInterval=10)
     return Pipeline(stages=[assembler, forest])
 
 

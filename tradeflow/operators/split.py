@@ -7,9 +7,8 @@ seed and the ids, never on partitioning or row order.
 
 Scale: rows are counted per ``(class, hash prefix)`` with map-side combine;
 the running offsets of that table (at most ``classes x 16^prefix`` rows, so
-its broadcast is bounded) decide every row outside the one boundary prefix
-of each class without any sort. Only the boundary rows (about
-``n / 16^prefix`` per class) are ranked.
+its broadcast is bounded) turn a row's rank inside its ``(class, prefix)``
+group into its rank in the class. No window ever spans a whole class.
 """
 
 from __future__ import annotations
@@ -30,7 +29,13 @@ def split_hash(id_col: str, seed: int):
 def stratified_split(rows: DataFrame, id_col: str = "doc_id", label: str = "target",
                      test_fraction: float = 0.2, seed: int = 42,
                      prefix_digits: int = PREFIX_DIGITS) -> DataFrame:
-    """``rows`` plus ``split`` (``train`` / ``test``)."""
+    """``rows`` plus ``split`` (``train`` / ``test``).
+
+    One pass over the rows: each row's rank inside its ``(class, prefix)``
+    group (a window over groups of about ``n / 16^prefix`` rows, spread over
+    the cluster) plus the group's offset from a small broadcast table of
+    running counts gives its rank in the class.
+    """
     hashed = (rows.withColumn("_h", split_hash(id_col, seed))
               .withColumn("_p", F.substring("_h", 1, prefix_digits)))
     counts = hashed.groupBy(label, "_p").agg(F.count(F.lit(1)).alias("_c"))
@@ -40,16 +45,11 @@ def stratified_split(rows: DataFrame, id_col: str = "doc_id", label: str = "targ
     offsets = (counts
                .withColumn("_k", F.round(F.lit(test_fraction) * F.sum("_c").over(per_class))
                            .cast("bigint"))
-               .withColumn("_end", F.sum("_c").over(running))
-               .withColumn("_start", F.col("_end") - F.col("_c"))
-               .select(label, "_p", "_k", "_start", "_end"))
-    marked = hashed.join(F.broadcast(offsets), on=[label, "_p"], how="inner")
-    decided = (marked.where((F.col("_end") <= F.col("_k")) | (F.col("_start") >= F.col("_k")))
-               .withColumn("split", F.when(F.col("_end") <= F.col("_k"), F.lit(TEST))
-                           .otherwise(F.lit(TRAIN))))
-    boundary = marked.where((F.col("_start") < F.col("_k")) & (F.col("_end") > F.col("_k")))
-    rank = F.row_number().over(Window.partitionBy(label).orderBy("_h", id_col))
-    boundary = boundary.withColumn(
-        "split", F.when(F.col("_start") + rank <= F.col("_k"), F.lit(TEST)).otherwise(F.lit(TRAIN)))
-    out = decided.unionByName(boundary)
-    return out.drop("_h", "_p", "_k", "_start", "_end")
+               .withColumn("_start", F.sum("_c").over(running) - F.col("_c"))
+               .select(label, "_p", "_k", "_start"))
+    in_group = Window.partitionBy(label, "_p").orderBy("_h", id_col)
+    ranked = (hashed.withColumn("_r", F.row_number().over(in_group))
+              .join(F.broadcast(offsets), on=[label, "_p"], how="inner"))
+    out = ranked.withColumn("split", F.when(F.col("_start") + F.col("_r") <= F.col("_k"),
+                                            F.lit(TEST)).otherwise(F.lit(TRAIN)))
+    return out.drop("_h", "_p", "_r", "_k", "_start")

@@ -26,15 +26,21 @@ def landed_stream(spark: SparkSession, tables_dir: str, name: str, schema: str,
 
     A table stored as a folder of files is streamed as that folder; a table
     stored as one file is streamed from its parent folder with a file-name
-    filter, since a file stream watches folders.
+    filter, since a file stream watches folders. When the landed files are
+    fewer than the cores, each micro-batch is dealt round-robin over the
+    cores before parsing (a Kafka source gets the same from its
+    ``minPartitions`` option).
     """
     path = table_path(tables_dir, name)
     reader = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger))
     files = spark.read.schema(schema).parquet(path).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    else:
+        stream = reader.parquet(path)
+    return stream.repartition(cores) if len(files) < cores else stream
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

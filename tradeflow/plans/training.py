@@ -71,10 +71,10 @@ def split_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _memo_path(spark, tables_dir, "split")
     if path is None:
         labelled = labels.store_labels(store_rows(spark, tables_dir), by="symbol")
-        rows = labels.training_set(labelled).join(
-            labelled.select("doc_id", "symbol"), on="doc_id", how="inner")
+        rows_path = scratch_path(spark, "training-set")
+        labels.training_set(labelled, keep=("symbol",)).write.parquet(rows_path)
         path = scratch_path(spark, "training-split")
-        split.stratified_split(rows).write.parquet(path)
+        split.stratified_split(spark.read.parquet(rows_path)).write.parquet(path)
         _remember(spark, tables_dir, "split", path)
     return spark.read.parquet(path)
 
@@ -174,8 +174,10 @@ def csv_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("is_buy").isNotNull() & ~F.isnan("is_buy") & F.col("target").isNotNull())
     path = _memo_path(spark, tables_dir, "csv-split")
     if path is None:
+        rows_path = scratch_path(spark, "csv-rows")
+        usable.write.parquet(rows_path)
         path = scratch_path(spark, "csv-split")
-        split.stratified_split(usable, id_col="line_id").write.parquet(path)
+        split.stratified_split(spark.read.parquet(rows_path), id_col="line_id").write.parquet(path)
         _remember(spark, tables_dir, "csv-split", path)
     return spark.read.parquet(path)
 
@@ -234,8 +236,7 @@ def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_roo
     """
     labelled = labels.store_labels(store_docs, by="symbol")
     path = scratch_path(spark, "retraining-rows")
-    labels.training_set(labelled).join(
-        labelled.select("doc_id", "trade_time_ms"), on="doc_id").write.parquet(path)
+    labels.training_set(labelled, keep=("trade_time_ms",)).write.parquet(path)
     rows = spark.read.parquet(path)
     bounds = rows.agg(F.min("trade_time_ms").alias("lo"), F.max("trade_time_ms").alias("hi")).first()
     if bounds.lo is None:
