@@ -44,3 +44,24 @@ def test_most_active_counts_sum_to_rows_with_symbol(spark, sf001):
 def test_side_share_percentages_sum_to_100(spark, sf001):
     pct = d.side_share_job(spark, sf001).agg(F.sum("pct")).first()[0]
     assert abs(pct - 100.0) < 1e-9
+
+
+def test_approx_median_is_within_the_rank_tolerance(spark, sf001):
+    got = {(r.symbol, r.bucket_start): r for r in d.approx_median_price_buckets_job(spark, sf001).collect()}
+    rows = d.dashboard_rows(spark, sf001)
+    from tradeflow.sources.store import with_trade_time
+    prices = (with_trade_time(rows)
+              .where("t IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND symbol IS NOT NULL")
+              .selectExpr("symbol", "timestamp_millis(t - pmod(t, 3600000)) AS b", "price").collect())
+    groups: dict = {}
+    for r in prices:
+        groups.setdefault((r.symbol, r.b), []).append(r.price)
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].trades == n
+        tol = max(1, 0.01 * n)
+        mid = (n + 1) / 2
+        ranks = [i + 1 for i, v in enumerate(values) if v == got[key].approx_median_price]
+        assert ranks and min(abs(r - mid) for r in ranks) <= tol

@@ -85,3 +85,23 @@ def test_json_export_roundtrip(spark, sf001):
     got = tr.export_history_json_job(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_loading_a_path_without_a_model_fails(spark, tmp_path):
+    from tradeflow.operators import model
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(Exception):
+        model.load_model(str(tmp_path / "empty"))
+
+
+def test_unscorable_rows_fall_back_to_zero(spark, sf001):
+    from tradeflow.operators import model
+    fitted = tr.fitted_store_model(spark, sf001)
+    # Made-up feature rows: usable, NULL, NaN and infinite values.
+    rows = spark.createDataFrame(
+        [(1, 10.0, 1.0, 1.0), (2, None, 1.0, 0.0), (3, float("nan"), 1.0, 0.0),
+         (4, 10.0, float("inf"), 1.0)], "id int, price double, quantity double, is_buy double")
+    out = {r.id: (r.scored, r.prediction) for r in model.score(rows, fitted).collect()}
+    assert out[1][0] is True and out[1][1] in (0, 1)
+    assert out[2] == out[3] == out[4] == (False, 0)
+    assert {r.scored for r in model.score(rows, None).collect()} == {False}

@@ -271,3 +271,20 @@ def continuous_retraining_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Daily refits on the trailing two days of the store."""
     return continuous_retraining(spark, store_rows(spark, tables_dir),
                                  scratch_path(spark, "retrained-models"))
+
+
+# Reference SQL (DuckDB) for the hit rate: per-symbol labels of the
+# dashboard's store rows, bucketed hourly, against the stored prediction.
+PREDICTION_HIT_RATE_OVER_TIME_SQL = labels.DIRECTION_LABELS_BY_SYMBOL_SQL.replace(
+    """SELECT doc_id, symbol, t AS trade_time_ms, price, quantity, is_buy, next_price,
+       CAST(next_price > price AS INTEGER) AS target
+FROM nxt WHERE next_price IS NOT NULL""",
+    """, lab AS (
+  SELECT t - (t % 3600000) AS b, prediction, CAST(next_price > price AS INTEGER) AS target
+  FROM nxt WHERE next_price IS NOT NULL
+)
+SELECT make_timestamp(b * 1000) AS bucket_start, count(*)::BIGINT AS labelled,
+       sum(CASE WHEN prediction = target THEN 1 ELSE 0 END)::BIGINT AS hits,
+       sum(CASE WHEN prediction = target THEN 1 ELSE 0 END) / count(*) AS hit_rate,
+       sum(CASE WHEN prediction = 1 THEN 1 ELSE 0 END)::BIGINT AS predicted_up
+FROM lab GROUP BY b""")
