@@ -23,11 +23,16 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001), sql)
 
 
-def test_bucketed_label_equals_plain_lead_with_tiny_buckets(spark, sf001):
-    rows = tr.store_rows(spark, sf001)
-    a = labels.store_labels(rows, by=None, bucket_width_ms=1_000)
-    b = labels.store_labels(rows, by=None, bucket_width_ms=86_400_000 * 30)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+@pytest.mark.parametrize("by", [None, "symbol"])
+def test_chunked_label_equals_one_big_window(spark, sf001, by):
+    rows = tr.store_rows(spark, sf001).withColumn(
+        "trade_time_ms", F.coalesce("original_time", F.unix_millis(F.try_to_timestamp(
+            "timestamp", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))))
+    whole = labels.next_price_labels(rows, by, bucket_width_ms=86_400_000 * 30,
+                                     max_bucket_rows=10**9)
+    for width, cap in ((1_000, 10**9), (60_000, 3), (3_600_000, 10)):
+        cut = labels.next_price_labels(rows, by, bucket_width_ms=width, max_bucket_rows=cap)
+        assert cut.exceptAll(whole).count() == 0 and whole.exceptAll(cut).count() == 0
 
 
 # Eight made-up trades with hand-computed labels (ms offsets from 2024-01-01).

@@ -6,10 +6,11 @@ Trades are ordered by ``(t, trade_id, doc_id)`` with a NULL trade id first.
 
 A plain ``lead`` over one window ordered by time would put every trade (or
 every trade of a hot symbol) into one task. Instead the window runs inside
-short time buckets, which spreads the work over many tasks; the last trade of
-a bucket takes its next price from the first trade of the next non-empty
-bucket, found by a ``lead`` over the small table of bucket firsts. The result
-equals the plain global ``lead``.
+short time buckets, which spreads the work over many tasks, and a burst
+bucket is cut further, per millisecond; the last trade of a chunk takes its
+next price from the first trade of the next non-empty chunk, found by a
+``lead`` over the small table of chunk firsts. The result equals the plain
+global ``lead``.
 """
 
 from __future__ import annotations
@@ -24,41 +25,57 @@ from tradeflow.sources.store import trade_time_ms
 #: Width of the time buckets the ordered window runs in.
 LABEL_BUCKET_MS = 60_000
 
+#: A bucket with more rows than this is cut into one chunk per millisecond.
+MAX_BUCKET_ROWS = 2_000_000
+
 LABEL_COLUMNS = ("doc_id", "symbol", "trade_time_ms", "price", "quantity", "is_buy",
                  "next_price", "target")
 
 
 def next_price_labels(rows: DataFrame, by: str | None = None,
                       bucket_width_ms: int = LABEL_BUCKET_MS,
-                      id_col: str = "doc_id") -> DataFrame:
+                      id_col: str = "doc_id",
+                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Label ``rows`` (with ``trade_time_ms``, ``trade_id``, ``price`` and
     ``id_col``) by the next price, globally or within ``by``.
 
     Rows need a time and a finite price; with ``by`` a non-NULL key too.
     Returns the rows that have a next trade, plus ``next_price`` and ``target``.
+
+    The ordered window runs per chunk: a time bucket of ``bucket_width_ms``
+    or, for a bucket holding more than ``max_bucket_rows`` rows (a burst), one
+    chunk per millisecond of it. Chunks are contiguous runs of the trade
+    order, so the last trade of a chunk takes its next price from the first
+    trade of the next non-empty chunk.
     """
     kept = rows.where(F.col("trade_time_ms").isNotNull() & is_finite(F.col("price")))
     part = []
     if by:
         kept = kept.where(F.col(by).isNotNull())
         part = [by]
-    kept = kept.withColumn("_b", bucket_ms(F.col("trade_time_ms"), bucket_width_ms))
-    order = [F.col("trade_time_ms").asc(), F.col("trade_id").asc_nulls_first(),
-             F.col(id_col).asc()]
-    inside = Window.partitionBy(*part, "_b").orderBy(*order)
+    t = F.col("trade_time_ms")
+    kept = kept.withColumn("_b", bucket_ms(t, bucket_width_ms))
+    hot = (kept.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(max_bucket_rows))
+           .select(*part, "_b", F.lit(True).alias("_hot")))
+    kept = (kept.join(hot, on=part + ["_b"], how="left")
+            .withColumn("_sub", F.when(F.col("_hot"), t - F.col("_b")).otherwise(F.lit(0)))
+            .drop("_hot"))
+    chunk = [*part, "_b", "_sub"]
+    order = [t.asc(), F.col("trade_id").asc_nulls_first(), F.col(id_col).asc()]
+    inside = Window.partitionBy(*chunk).orderBy(*order)
     kept = kept.withColumn("_next_inside", F.lead("price").over(inside))
     # Same order as the window: time, trade id with NULL first, then id.
-    key = F.struct(F.col("trade_time_ms"), F.col("trade_id").isNotNull(), F.col("trade_id"),
-                   F.col(id_col))
-    firsts = kept.groupBy(*part, "_b").agg(F.min_by("price", key).alias("_first"))
-    across = Window.partitionBy(*part).orderBy("_b")
-    firsts = firsts.select(*part, "_b", F.lead("_first").over(across).alias("_next_bucket"))
-    joined = kept.join(firsts, on=part + ["_b"], how="left")
-    nxt = F.coalesce(F.col("_next_inside"), F.col("_next_bucket"))
+    key = F.struct(t, F.col("trade_id").isNotNull(), F.col("trade_id"), F.col(id_col))
+    firsts = kept.groupBy(*chunk).agg(F.min_by("price", key).alias("_first"))
+    across = Window.partitionBy(*part).orderBy("_b", "_sub")
+    firsts = firsts.select(*chunk, F.lead("_first").over(across).alias("_next_chunk"))
+    joined = kept.join(firsts, on=chunk, how="left")
+    nxt = F.coalesce(F.col("_next_inside"), F.col("_next_chunk"))
     return (joined.withColumn("next_price", nxt)
             .where(F.col("next_price").isNotNull())
             .withColumn("target", (F.col("next_price") > F.col("price")).cast("int"))
-            .drop("_b", "_next_inside", "_next_bucket"))
+            .drop("_b", "_sub", "_next_inside", "_next_chunk"))
 
 
 def store_labels(store_rows: DataFrame, by: str | None = None,
