@@ -94,3 +94,14 @@ def test_malformed_report_reasons(spark):
     assert rep[7].not_json and rep[7].bad_fields == list(trades.REQUIRED_FIELDS)
     assert rep[11].raw is None and rep[11].not_json
     assert rep[6].bad_fields == ["trade_id", "original_time", "price", "quantity", "side", "symbol"]
+
+
+def test_out_of_range_times_give_null_instead_of_failing(spark):
+    # Made-up records with trade times far outside the representable years.
+    df = spark.createDataFrame(
+        [(1, bytearray(b'{"i":"a","T":9000000000000000000,"p":"1","v":"1","S":"Buy","s":"X"}')),
+         (2, bytearray(b'{"i":"b","T":-9000000000000000000,"p":"1","v":"1","S":"Buy","s":"X"}'))],
+        "record_id bigint, value binary")
+    rows = trades.with_trade_timestamp(trades.parse_trades(df)).collect()
+    assert all(r.event_time is None and r.timestamp is None and r.trade_date is None for r in rows)
+    assert {r.original_time for r in rows} == {9000000000000000000, -9000000000000000000}

@@ -18,15 +18,27 @@ MS_PER_DAY = 86_400_000
 #: Store time text layout: ISO 8601, whole seconds, a literal ``.000Z``.
 STORE_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
+#: Instants the store can represent: 0001-01-01T00:00:00.000Z to
+#: 9999-12-31T23:59:59.999Z, the years of its four-digit ISO text. A trade
+#: time outside has no timestamp, text or date (NULL) instead of failing the
+#: job with an overflow.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
+
+
+def representable(ms: Column) -> Column:
+    return (ms >= F.lit(MIN_MS)) & (ms <= F.lit(MAX_MS))
+
 
 def event_time(ms: Column) -> Column:
     """Epoch ms -> timestamp at millisecond precision."""
-    return F.timestamp_millis(ms)
+    return F.when(representable(ms), F.timestamp_millis(ms))
 
 
 def trade_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-ms instant."""
-    return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int"))
+    return F.when(representable(ms),
+                  F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int")))
 
 
 def store_time_text(ms: Column) -> Column:
@@ -35,6 +47,7 @@ def store_time_text(ms: Column) -> Column:
     The fraction is always ``.000``, as in the enriched store. Built from
     integer parts so the session time zone cannot shift it.
     """
+    ms = F.when(representable(ms), ms)
     secs = F.floor(ms / MS_PER_SECOND)
     days = F.floor(secs / 86_400)
     sod = secs - days * 86_400
@@ -64,7 +77,7 @@ def bucket_ms(ms: Column, width_ms: int) -> Column:
 
 def bucket_start(ms: Column, width_ms: int) -> Column:
     """Bucket start as a timestamp."""
-    return F.timestamp_millis(bucket_ms(ms, width_ms))
+    return event_time(bucket_ms(ms, width_ms))
 
 
 def instant_ms(value) -> int | None:

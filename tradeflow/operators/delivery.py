@@ -42,7 +42,7 @@ def late_arrivals(parsed: DataFrame, lag_ms: int = 60_000) -> DataFrame:
     """Records that reached the broker more than ``lag_ms`` after the trade:
     ``record_id, symbol, event_time, broker_time, delay_ms``."""
     delay_us = F.unix_micros("broker_time") - F.col("original_time") * F.lit(1000)
-    rows = parsed.where(F.col("original_time").isNotNull()).withColumn("_us", delay_us)
+    rows = parsed.where(event_time(F.col("original_time")).isNotNull()).withColumn("_us", delay_us)
     return rows.where(F.col("_us") > F.lit(lag_ms * 1000)).select(
         "record_id", "symbol", event_time(F.col("original_time")).alias("event_time"),
         "broker_time", F.expr("_us div 1000").alias("delay_ms"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.timefmt import bucket_ms
+from tradeflow.functions.timefmt import bucket_ms, event_time
 
 #: Ladder of automatic bucket widths in ms: 1s, 5s, 10s, 30s, 1m, 5m, 10m,
 #: 30m, 1h, 3h, 12h, 1d, 7d, 30d.
@@ -132,7 +132,7 @@ def date_histogram_filled(rows: DataFrame, series: str = "symbol", t_col: str =
            .agg(F.count(F.lit(1)).alias("trades")))
     lo, hi = grid_bounds(start_ms, end_ms, width_ms)
     out = fill_grid(agg, ["series"], "_b", width_ms, lo, hi)
-    return out.select("series", F.timestamp_millis("_b").alias("bucket_start"), "trades")
+    return out.select("series", event_time(F.col("_b")).alias("bucket_start"), "trades")
 
 
 def grid_bounds(start_ms: int | None, end_ms: int | None,

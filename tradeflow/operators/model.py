@@ -116,7 +116,7 @@ def holdout_metrics(pred: DataFrame, label: str = "target",
     pos = F.coalesce(F.col("positives"), F.lit(0))
     return agg.select(
         "test_rows", pos.alias("positives"),
-        (F.greatest(pos, n - pos) / n).alias("majority_rate"),
-        (F.col("_hits") / n).alias("accuracy"),
+        F.when(n > 0, F.greatest(pos, n - pos) / n).alias("majority_rate"),
+        F.when(n > 0, F.col("_hits") / n).alias("accuracy"),
         F.when(F.col("_pp") > 0, F.col("_tp") / F.col("_pp")).alias("precision"),
         F.when(pos > 0, F.col("_tp") / pos).alias("recall"))

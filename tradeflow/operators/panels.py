@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.timefmt import bucket_ms
+from tradeflow.functions.timefmt import bucket_ms, event_time
 from tradeflow.operators.histograms import DEFAULT_WIDTH_MS, fill_grid, grid_bounds
 from tradeflow.operators.top_terms import clean_double, label_series, top_keys
 from tradeflow.sources.store import in_range, trade_time_ms
@@ -41,7 +41,7 @@ def _finish_over_time(agg: DataFrame, series: str, metric: str, width_ms: int,
                       start_ms: int | None, end_ms: int | None) -> DataFrame:
     lo, hi = grid_bounds(start_ms, end_ms, width_ms)
     out = fill_grid(agg, [series, "is_other"], "_b", width_ms, lo, hi)
-    return out.select(series, "is_other", F.timestamp_millis("_b").alias("bucket_start"), metric)
+    return out.select(series, "is_other", event_time(F.col("_b")).alias("bucket_start"), metric)
 
 
 def median_by_series_over_time(store_rows: DataFrame, key: str, n: int,
@@ -161,7 +161,7 @@ def price_by_prediction_over_time(store_rows: DataFrame, width_ms: int = DEFAULT
             .select("prediction", F.explode(F.sequence(
                 "_lo_b", "_hi_b", F.lit(width_ms).cast("bigint"))).alias("_b")))
     out = grid.join(agg, on=["_b", "prediction"], how="left")
-    return out.select(F.timestamp_millis("_b").alias("bucket_start"), "prediction", "median_price")
+    return out.select(event_time(F.col("_b")).alias("bucket_start"), "prediction", "median_price")
 
 
 def approx_median_price_buckets(store_rows: DataFrame, width_ms: int = DEFAULT_WIDTH_MS,
@@ -180,5 +180,5 @@ def approx_median_price_buckets(store_rows: DataFrame, width_ms: int = DEFAULT_W
     agg = rows.groupBy("symbol", "_b").agg(
         F.count(F.lit(1)).alias("trades"),
         F.percentile_approx(price, 0.5, accuracy).alias("approx_median_price"))
-    return agg.select("symbol", F.timestamp_millis("_b").alias("bucket_start"),
+    return agg.select("symbol", event_time(F.col("_b")).alias("bucket_start"),
                       "trades", "approx_median_price")

@@ -15,6 +15,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.timefmt import event_time
+
 from tradeflow.operators import labels, model, split
 from tradeflow.session import scratch_path
 from tradeflow.sources import training_csv
@@ -142,7 +144,7 @@ def prediction_hit_rate_over_time(store_docs: DataFrame,
         F.count(F.lit(1)).alias("labelled"),
         F.sum((F.col("prediction") == F.col("target")).cast("bigint")).alias("hits"),
         F.sum((F.col("prediction") == 1).cast("bigint")).alias("predicted_up"))
-    return agg.select(F.timestamp_millis("_b").alias("bucket_start"), "labelled", "hits",
+    return agg.select(event_time(F.col("_b")).alias("bucket_start"), "labelled", "hits",
                       (F.col("hits") / F.col("labelled")).alias("hit_rate"), "predicted_up")
 
 

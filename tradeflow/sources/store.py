@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.timefmt import store_text_to_ms
+from tradeflow.functions.timefmt import event_time, store_text_to_ms
 
 #: Default index pattern of the dashboards and the training job.
 DEFAULT_PATTERN = "trades-live*"
@@ -141,4 +141,4 @@ def time_range(store: DataFrame, start_ms: int | None, end_ms: int | None,
         rows = rows.where(date_partition_filter(start_ms, end_ms))
     return (rows.where(in_range(F.col("t"), start_ms, end_ms))
             .select("doc_id", "symbol", "price",
-                    F.timestamp_millis("t").alias("trade_time")))
+                    event_time(F.col("t")).alias("trade_time")))
