@@ -165,13 +165,14 @@ def price_by_prediction_over_time(store_rows: DataFrame, width_ms: int = DEFAULT
 
 
 def approx_median_price_buckets(store_rows: DataFrame, width_ms: int = DEFAULT_WIDTH_MS,
-                                accuracy: int = 10_000) -> DataFrame:
+                                accuracy: int = 1_000) -> DataFrame:
     """Approximate median price per symbol and bucket, for large data.
 
     ``percentile_approx`` keeps a fixed-size sketch per group and merges
     partial sketches, so memory stays bounded however many distinct prices a
-    hot symbol has. Its rank error is at most ``trades / accuracy``; the
-    value returned is always one of the group's prices.
+    hot symbol has. Its rank error is at most ``trades / accuracy`` (0.1 %
+    by default, well inside a 1 % tolerance); the value returned is always
+    one of the group's prices.
     """
     price = F.col("price")
     rows = (panel_rows(store_rows)
