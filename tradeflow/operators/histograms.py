@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.timefmt import bucket_ms, event_time
+from tradeflow.session import materialize
 
 #: Ladder of automatic bucket widths in ms: 1s, 5s, 10s, 30s, 1m, 5m, 10m,
 #: 30m, 1h, 3h, 12h, 1d, 7d, 30d.
@@ -127,9 +128,9 @@ def date_histogram_filled(rows: DataFrame, series: str = "symbol", t_col: str =
         kept = kept.where(F.col(t_col) >= F.lit(start_ms))
     if end_ms is not None:
         kept = kept.where(F.col(t_col) < F.lit(end_ms))
-    agg = (kept.withColumn("_b", bucket_ms(F.col(t_col), width_ms))
-           .groupBy(F.col(series).alias("series"), "_b")
-           .agg(F.count(F.lit(1)).alias("trades")))
+    agg = materialize(kept.withColumn("_b", bucket_ms(F.col(t_col), width_ms))
+                      .groupBy(F.col(series).alias("series"), "_b")
+                      .agg(F.count(F.lit(1)).alias("trades")))
     lo, hi = grid_bounds(start_ms, end_ms, width_ms)
     out = fill_grid(agg, ["series"], "_b", width_ms, lo, hi)
     return out.select("series", event_time(F.col("_b")).alias("bucket_start"), "trades")
@@ -152,7 +153,7 @@ def numeric_histogram(rows: DataFrame, column: str = "prediction",
     """
     value = F.col(column).cast("double")
     kept = rows.where(value.isNotNull() & ~F.isnan(value))
-    agg = (kept.groupBy((F.floor(value / F.lit(width))).cast("bigint").alias("_k"))
-           .agg(F.count(F.lit(1)).alias("rows")))
+    agg = materialize(kept.groupBy((F.floor(value / F.lit(width))).cast("bigint").alias("_k"))
+                      .agg(F.count(F.lit(1)).alias("rows")))
     out = fill_grid(agg, [], "_k", 1)
     return out.select((F.col("_k") * F.lit(width)).cast("double").alias("bin"), "rows")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.timefmt import bucket_ms, event_time
 from tradeflow.operators.histograms import DEFAULT_WIDTH_MS, fill_grid, grid_bounds
 from tradeflow.operators.top_terms import clean_double, label_series, top_keys
+from tradeflow.session import materialize
 from tradeflow.sources.store import in_range, trade_time_ms
 
 
@@ -53,8 +54,8 @@ def median_by_series_over_time(store_rows: DataFrame, key: str, n: int,
     rows = panel_rows(store_rows, start_ms, end_ms).where(F.col(key).isNotNull())
     top = top_keys(rows, key, n, "median", "price")
     labelled = _bucketed(label_series(rows, key, top), width_ms)
-    agg = labelled.groupBy(key, "is_other", "_b").agg(
-        F.median(clean_double("price")).alias("median_price"))
+    agg = materialize(labelled.groupBy(key, "is_other", "_b").agg(
+        F.median(clean_double("price")).alias("median_price")))
     return _finish_over_time(agg, key, "median_price", width_ms, start_ms, end_ms)
 
 
@@ -75,11 +76,11 @@ def price_by_side_over_time(store_rows: DataFrame, width_ms: int = DEFAULT_WIDTH
 def _count_series(rows: DataFrame, key: str, n: int, extra: list) -> DataFrame:
     """Counts per ``(key, *extra)``, relabelled into top-``n`` series + Other.
 
-    One aggregation over the rows; ranking and relabelling run on the small
-    count table (the ranking re-reads it through a reused shuffle).
+    One aggregation over the rows, materialised; ranking, relabelling and the
+    grid all run on that small count table.
     """
-    counts = (rows.where(F.col(key).isNotNull())
-              .groupBy(key, *extra).agg(F.count(F.lit(1)).alias("_n")))
+    counts = materialize(rows.where(F.col(key).isNotNull())
+                         .groupBy(key, *extra).agg(F.count(F.lit(1)).alias("_n")))
     per_key = counts.groupBy(key).agg(F.sum("_n").alias("_total"))
     top = (per_key.orderBy(F.col("_total").desc(), F.col(key).asc()).limit(n)
            .select(key, F.lit(True).alias("_top")))
@@ -130,8 +131,8 @@ def quantity_by_prediction(store_rows: DataFrame, start_ms: int | None = None,
                            end_ms: int | None = None) -> DataFrame:
     """Panel 5: exact median quantity per prediction bin (width 1)."""
     rows = panel_rows(store_rows, start_ms, end_ms).where(F.col("prediction").isNotNull())
-    agg = rows.groupBy(F.col("prediction").cast("int").alias("prediction")).agg(
-        F.median(clean_double("quantity")).alias("median_quantity"))
+    agg = materialize(rows.groupBy(F.col("prediction").cast("int").alias("prediction")).agg(
+        F.median(clean_double("quantity")).alias("median_quantity")))
     return fill_grid(agg, [], "prediction", 1).select("prediction", "median_quantity")
 
 
@@ -145,8 +146,8 @@ def price_by_prediction_over_time(store_rows: DataFrame, width_ms: int = DEFAULT
     """
     rows = _bucketed(panel_rows(store_rows, start_ms, end_ms), width_ms).where(
         F.col("prediction").isNotNull())
-    agg = rows.groupBy("_b", F.col("prediction").cast("int").alias("prediction")).agg(
-        F.median(clean_double("price")).alias("median_price"))
+    agg = materialize(rows.groupBy("_b", F.col("prediction").cast("int").alias("prediction")).agg(
+        F.median(clean_double("price")).alias("median_price")))
     everyone = Window.partitionBy()
     lo, hi = grid_bounds(start_ms, end_ms, width_ms)
     ranges = agg.groupBy("prediction").agg(F.min("_b").alias("_lo_b"), F.max("_b").alias("_hi_b"))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.session import materialize
+
 OTHER = "Other"
 
 
@@ -73,13 +75,14 @@ def top_terms_other(df: DataFrame, key: str = "symbol", n: int = 5,
     aggregated again.
     """
     rows = df.where(F.col(key).isNotNull())
-    top = top_keys(rows, key, n, metric, value_col)
     if metric == "count":
-        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+        top = (per_key.orderBy(F.col("_n").desc(), F.col(key).asc()).limit(n)
+               .select(key, F.lit(True).alias("_top")))
         labelled = label_series(per_key, key, top, "term")
         out = labelled.groupBy("term", "is_other").agg(F.sum("_n").cast("double").alias("value"))
     else:
-        labelled = label_series(rows, key, top, "term")
+        labelled = label_series(rows, key, top_keys(rows, key, n, metric, value_col), "term")
         out = labelled.groupBy("term", "is_other").agg(
             metric_expr(metric, value_col).alias("value"))
     return out.select(F.col("term").cast("string"), "is_other", F.col("value").cast("double"))

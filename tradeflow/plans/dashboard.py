@@ -15,7 +15,7 @@ from tradeflow.operators import panels
 from tradeflow.operators.histograms import (
     DEFAULT_WIDTH_MS, date_histogram_auto, date_histogram_filled, numeric_histogram)
 from tradeflow.operators.top_terms import top_terms_other
-from tradeflow.session import checkpoint_root, scratch_path
+from tradeflow.session import materialize, scratch_path
 from tradeflow.sources.store import (
     DEFAULT_PATTERN, in_range, store_union, time_range, trade_time_ms, with_trade_time)
 from tradeflow.sources.tables import TRADE_STORE, read_table
@@ -140,15 +140,14 @@ def dashboard_refresh(spark: SparkSession, store_rows: DataFrame, target: str,
     Parquet table ``<target>/<panel>`` and return ``panel, path, rows``.
 
     The store is scanned once: the seven columns the panels read, limited
-    to the range, are checkpointed to the shared checkpoint folder, and every
+    to the range, are written to the shared checkpoint folder, and every
     panel runs from that narrow table.
     """
-    checkpoint_root(spark)
     cols = ["original_time", "timestamp", "symbol", "side", "price", "quantity", "prediction"]
     narrow = store_rows.select(*cols)
     if start_ms is not None or end_ms is not None:
         narrow = narrow.where(in_range(trade_time_ms(narrow), start_ms, end_ms))
-    store_rows = narrow.checkpoint(eager=True)
+    store_rows = materialize(narrow)
     written = []
     for name, panel in PANELS.items():
         kwargs = {"start_ms": start_ms, "end_ms": end_ms}

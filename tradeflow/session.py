@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every tradeflow session should have. Time arithmetic in the
 #: package never depends on the session time zone; UTC only makes shown
@@ -61,3 +61,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table to the checkpoint folder and return
+    it, so the several branches of one plan that read it (a ranking, a
+    relabelling, a grid) do not each recompute it from the raw data.
+
+    Column pruning gives each branch a slightly different copy of the same
+    aggregation, which defeats Spark's exchange reuse; writing the table once
+    (one job computes and writes it) makes the shared input one table, and a
+    lost executor later re-reads it instead of recomputing it. Use it only on
+    aggregated, bounded tables.
+    """
+    path = scratch_path(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
