@@ -49,7 +49,7 @@ WITH ok AS (
          unnest(generate_series(0, CAST(json_array_length(body, '$.result.list') AS BIGINT) - 1)) AS pos, body
   FROM ok
 )
-SELECT response_id, fetched_at, CAST(pos AS INTEGER) AS pos,
+SELECT response_id, timezone('UTC', fetched_at) AS fetched_at, CAST(pos AS INTEGER) AS pos,
        json_extract_string(body, '$.result.list[' || pos || '].symbol') AS symbol,
        json_extract_string(body, '$.result.list[' || pos || '].quoteCoin') AS quote_coin,
        json_extract_string(body, '$.result.list[' || pos || '].status') AS status,

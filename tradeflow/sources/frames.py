@@ -59,7 +59,7 @@ WITH ok AS (
          unnest(generate_series(0, CAST(json_array_length(message, '$.data') AS BIGINT) - 1)) AS pos, message
   FROM ok
 )
-SELECT frame_id, received_at, topic, CAST(pos AS INTEGER) AS pos,
+SELECT frame_id, timezone('UTC', received_at) AS received_at, topic, CAST(pos AS INTEGER) AS pos,
        CAST(json_extract(message, '$.data[' || pos || ']') AS VARCHAR) AS value
 FROM items
 """
