@@ -110,3 +110,17 @@ def test_unscorable_rows_fall_back_to_zero(spark, sf001):
     assert out[1][0] is True and out[1][1] in (0, 1)
     assert out[2] == out[3] == out[4] == (False, 0)
     assert {r.scored for r in model.score(rows, None).collect()} == {False}
+
+
+def test_csv_is_read_by_header_name_in_any_column_order(spark, tmp_path):
+    from tradeflow.sources import training_csv
+    # Made-up export files with the columns in two different orders.
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "part-0.csv").write_text("target,price,quantity,is_buy\n1,2.5,3,1.0\n0,nan,1e-3,0\n")
+    (tmp_path / "a" / "part-1.csv").write_text("price,is_buy,target,quantity\n7.25,0.0,1,4\n")
+    got = sorted(map(tuple, training_csv.read_training_csv(spark, str(tmp_path / "a")).collect()),
+                 key=str)
+    want = sorted([(2.5, 3.0, 1.0, 1), (float("nan"), 0.001, 0.0, 0), (7.25, 4.0, 0.0, 1)], key=str)
+    assert len(got) == 3
+    for g, w in zip(got, want):
+        assert g[1:] == w[1:] and (g[0] == w[0] or (g[0] != g[0] and w[0] != w[0]))

@@ -117,6 +117,12 @@ def malformed_report(records: DataFrame, keep: Sequence[str] = ("record_id",),
     return report.where(F.col("not_json") | (F.size("bad_fields") > 0))
 
 
+def quarantine(report: DataFrame, target: str) -> None:
+    """Append reported records (with their reasons) to a quarantine folder,
+    kept apart from the store so they can be inspected and replayed."""
+    report.write.mode("append").parquet(target)
+
+
 def with_trade_timestamp(trades: DataFrame) -> DataFrame:
     """Add ``event_time`` (ms precision), ``timestamp`` (store text, whole
     seconds, ``.000Z``) and ``trade_date`` (UTC); all NULL without a time."""

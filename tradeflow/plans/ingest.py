@@ -25,8 +25,11 @@ def parse_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_malformed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that are not JSON objects or lack a usable field, with reasons."""
-    return trades.malformed_report(topic_records(spark, tables_dir))
+    """Records that are not JSON objects or lack a usable field, with
+    reasons; they are written to a quarantine folder, which is returned."""
+    target = scratch_path(spark, "quarantine")
+    trades.quarantine(trades.malformed_report(topic_records(spark, tables_dir)), target)
+    return spark.read.parquet(target)
 
 
 def trade_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:

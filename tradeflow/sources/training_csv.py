@@ -8,8 +8,8 @@ position. Two readers are provided:
   (``line_id, file_name, line_no, line``): each file's header is joined back
   onto its lines by file name, so any number of files with any column order
   are read in one distributed pass;
-* :func:`read_training_csv` reads a folder of CSV files with Spark's CSV
-  source, taking the header names from each file.
+* :func:`read_training_csv` reads a folder of CSV files as text, finds
+  each file's header line and binds that file's values by its names.
 """
 
 from __future__ import annotations
@@ -33,34 +33,39 @@ def csv_integer(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
+def _bind_by_header(data: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Data lines (``_line``) with their file's header (``_header``) ->
+    ``keep`` columns and the four typed values, taken by header name."""
+    names = F.split("_header", ",")
+    values = F.split("_line", ",", -1)
+
+    def field(name: str) -> Column:
+        pos = F.array_position(names, name).cast("int")
+        return F.when(pos > 0, F.try_element_at(values, pos))
+
+    return data.select(
+        *keep,
+        csv_number(field("price")).alias("price"),
+        csv_number(field("quantity")).alias("quantity"),
+        csv_number(field("is_buy")).alias("is_buy"),
+        csv_integer(field("target")).alias("target"))
+
+
 def training_csv_scan(lines: DataFrame) -> DataFrame:
     """Landed CSV lines -> ``line_id, file_name, line_no, price, quantity,
     is_buy, target``, one row per data line.
 
     A trailing carriage return is removed from every line; blank lines and
-    repeats of the header are skipped.
+    repeats of the header are skipped. Each file's header (its line 0) is
+    joined back onto its lines by file name.
     """
     clean = lines.withColumn("_line", F.regexp_replace("line", "\r$", ""))
     headers = (clean.where(F.col("line_no") == 0)
                .select("file_name", F.col("_line").alias("_header")))
-    for name in TRAINING_COLUMNS:
-        headers = headers.withColumn(
-            f"_pos_{name}", F.array_position(F.split("_header", ","), name).cast("int"))
     data = (clean.where((F.col("line_no") != 0) & (F.trim("_line") != ""))
             .join(headers, on="file_name", how="inner")
             .where(F.col("_line") != F.col("_header")))
-    values = F.split("_line", ",", -1)
-
-    def field(name: str) -> Column:
-        pos = F.col(f"_pos_{name}")
-        return F.when(pos > 0, F.try_element_at(values, pos))
-
-    return data.select(
-        "line_id", "file_name", "line_no",
-        csv_number(field("price")).alias("price"),
-        csv_number(field("quantity")).alias("quantity"),
-        csv_number(field("is_buy")).alias("is_buy"),
-        csv_integer(field("target")).alias("target"))
+    return _bind_by_header(data, ("line_id", "file_name", "line_no"))
 
 
 def write_training_csv(rows: DataFrame, path: str) -> str:
@@ -71,14 +76,28 @@ def write_training_csv(rows: DataFrame, path: str) -> str:
     return path
 
 
+#: Column names an export header may hold.
+HEADER_NAMES = ("price", "quantity", "is_buy", "target", "timestamp")
+
+
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a training CSV folder back by header name and type the columns."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(
-        csv_number(F.col("price")).alias("price"),
-        csv_number(F.col("quantity")).alias("quantity"),
-        csv_number(F.col("is_buy")).alias("is_buy"),
-        csv_integer(F.col("target")).alias("target"))
+    """Read a folder of training CSV files by each file's own header names.
+
+    Spark's CSV reader names the columns after the first file's header and
+    binds every other file by position, which is wrong when exports order
+    their columns differently. Here the folder is read as text lines; a
+    line made only of known column names is its file's header, joined back
+    by file name, and every value is taken by name.
+    """
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"),
+        F.regexp_replace("value", "\r$", "").alias("_line"))
+    is_header = F.forall(F.split("_line", ","), lambda x: x.isin(*HEADER_NAMES))
+    headers = (lines.where(is_header).groupBy("file_name")
+               .agg(F.max("_line").alias("_header")))
+    data = (lines.where(~is_header & (F.trim("_line") != ""))
+            .join(headers, on="file_name", how="inner"))
+    return _bind_by_header(data, ())
 
 
 # Reference SQL (DuckDB) over the raw ``training_lines`` view.
