@@ -48,3 +48,18 @@ def test_index_folders_union_by_name(spark, tmp_path):
 def test_glob(pattern, name, ok):
     import re
     assert bool(re.match(glob_to_regex(pattern), name)) is ok
+
+
+@pytest.mark.parametrize("case_sensitive", ["true", "false"])
+def test_case_sensitivity_setting_does_not_change_parsing(spark, sf0001, case_sensitive):
+    from tradeflow.plans import collector
+    old = spark.conf.get("spark.sql.caseSensitive")
+    try:
+        spark.conf.set("spark.sql.caseSensitive", case_sensitive)
+        parsed = sorted(map(str, ingest.parse_trades_job(spark, sf0001).collect()))
+        encoded = sorted(map(str, collector.wire_encode_job(spark, sf0001).collect()))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", old)
+    # Rows compare as text so that NaN prices compare equal.
+    assert parsed == sorted(map(str, ingest.parse_trades_job(spark, sf0001).collect()))
+    assert encoded == sorted(map(str, collector.wire_encode_job(spark, sf0001).collect()))
