@@ -26,10 +26,13 @@ def replay_report(parsed: DataFrame) -> DataFrame:
     first_seen, last_seen``.
 
     Two partial-aggregating passes instead of a distinct count: first per
-    ``(key, exact bytes)``, then per key, so a replay storm on one trade only
-    costs its distinct payloads.
+    ``(key, payload)``, then per key, so a replay storm on one trade only
+    costs its distinct payloads. Payloads are told apart by their SHA-256
+    digest, so the shuffle carries 32 bytes per record instead of the whole
+    message (which may hold kilobytes of unknown keys).
     """
-    per_payload = keyed(parsed).groupBy(*KEY, "value").agg(
+    digest = F.sha2(F.col("value"), 256).alias("_digest")
+    per_payload = keyed(parsed).groupBy(*KEY, digest).agg(
         F.count(F.lit(1)).alias("_n"), F.min("broker_time").alias("_first"),
         F.max("broker_time").alias("_last"))
     per_key = per_payload.groupBy(*KEY).agg(
