@@ -103,3 +103,14 @@ def test_auto_width_and_numeric_bins(store):
     auto = date_histogram_auto(rows, "t").first()
     assert (auto.span_ms, auto.width_ms, auto.buckets) == (130_000, 5_000, 27)
     assert table(numeric_histogram(rows, "prediction"), "bin", "rows") == [(0.0, 4), (1.0, 4)]
+
+
+def test_automatic_width_drives_the_time_panels(store):
+    # The trades span 130 s, so the automatic width is 5 s: buckets 0 s to 130 s.
+    out = panels.activity_heatmap(store, None, n=1)
+    starts = sorted({r.bucket_start for r in out.collect()})
+    assert len(starts) == 27 and starts[1] - starts[0] == dt.timedelta(seconds=5)
+    # A 180 s range: 180 s / 5 s = 36 buckets, the first width within 100.
+    ranged = panels.price_by_symbol_over_time(store, None, BASE, BASE + 3 * MINUTE, n=1)
+    starts = sorted({r.bucket_start for r in ranged.collect()})
+    assert len(starts) == 36 and starts[1] - starts[0] == dt.timedelta(seconds=5)

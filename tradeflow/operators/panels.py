@@ -2,7 +2,7 @@
 
 Every panel takes store rows (usually :func:`tradeflow.sources.store.store_union`
 output), an optional half-open time range in epoch ms and, for the panels
-over time, a bucket width in ms. Trade time is ``original_time``, else the
+over time, a bucket width in ms, or None for the automatic width. Trade time is ``original_time``, else the
 instant in ``timestamp``; rows without it are never counted.
 
 Counting panels aggregate once to ``(key, bucket)`` counts with map-side
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.timefmt import bucket_ms, event_time
-from tradeflow.operators.histograms import DEFAULT_WIDTH_MS, fill_grid, grid_bounds
+from tradeflow.operators.histograms import DEFAULT_WIDTH_MS, auto_width, fill_grid, grid_bounds
 from tradeflow.operators.top_terms import clean_double, label_series, top_keys
 from tradeflow.session import materialize
 from tradeflow.sources.store import in_range, trade_time_ms
@@ -38,6 +38,20 @@ def _bucketed(rows: DataFrame, width_ms: int) -> DataFrame:
     return rows.withColumn("_b", bucket_ms(F.col("t"), width_ms))
 
 
+def resolve_width(rows: DataFrame, width_ms: int | None, start_ms: int | None,
+                  end_ms: int | None, max_buckets: int = 100) -> int:
+    """The bucket width to use: ``width_ms`` itself, or, when it is None
+    (the dashboard's automatic setting), the smallest ladder width giving at
+    most ``max_buckets`` buckets over the range, or over the span of the
+    rows' trade times (one small aggregation) when no range is given."""
+    if width_ms is not None:
+        return width_ms
+    if start_ms is not None and end_ms is not None:
+        return auto_width(end_ms - start_ms, max_buckets)
+    span = rows.agg((F.max("t") - F.min("t")).alias("span")).first().span
+    return auto_width(span or 0, max_buckets)
+
+
 def _finish_over_time(agg: DataFrame, series: str, metric: str, width_ms: int,
                       start_ms: int | None, end_ms: int | None) -> DataFrame:
     lo, hi = grid_bounds(start_ms, end_ms, width_ms)
@@ -52,6 +66,7 @@ def median_by_series_over_time(store_rows: DataFrame, key: str, n: int,
     """Top ``n`` values of ``key`` by exact median price, plus ``Other``,
     per time bucket: ``key, is_other, bucket_start, median_price``."""
     rows = panel_rows(store_rows, start_ms, end_ms).where(F.col(key).isNotNull())
+    width_ms = resolve_width(rows, width_ms, start_ms, end_ms)
     top = top_keys(rows, key, n, "median", "price")
     labelled = _bucketed(label_series(rows, key, top), width_ms)
     agg = materialize(labelled.groupBy(key, "is_other", "_b").agg(
@@ -112,7 +127,9 @@ def activity_heatmap(store_rows: DataFrame, width_ms: int = DEFAULT_WIDTH_MS,
                      start_ms: int | None = None, end_ms: int | None = None,
                      n: int = 5) -> DataFrame:
     """Panel 7: trades per time bucket for the top ``n`` symbols plus Other."""
-    rows = _bucketed(panel_rows(store_rows, start_ms, end_ms), width_ms)
+    rows = panel_rows(store_rows, start_ms, end_ms).where(F.col("symbol").isNotNull())
+    width_ms = resolve_width(rows, width_ms, start_ms, end_ms)
+    rows = _bucketed(rows, width_ms)
     agg = _count_series(rows, "symbol", n, ["_b"])
     return _finish_over_time(agg, "symbol", "trades", width_ms, start_ms, end_ms)
 
@@ -144,8 +161,9 @@ def price_by_prediction_over_time(store_rows: DataFrame, width_ms: int = DEFAULT
     Both axes are filled: every bucket from the first to the last, and every
     prediction from the smallest to the largest present.
     """
-    rows = _bucketed(panel_rows(store_rows, start_ms, end_ms), width_ms).where(
-        F.col("prediction").isNotNull())
+    rows = panel_rows(store_rows, start_ms, end_ms).where(F.col("prediction").isNotNull())
+    width_ms = resolve_width(rows, width_ms, start_ms, end_ms)
+    rows = _bucketed(rows, width_ms)
     agg = materialize(rows.groupBy("_b", F.col("prediction").cast("int").alias("prediction")).agg(
         F.median(clean_double("price")).alias("median_price")))
     everyone = Window.partitionBy()
