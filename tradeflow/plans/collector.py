@@ -8,7 +8,6 @@ an unkeyed JSON record, to a Kafka topic on a cluster or to a folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeflow.operators import subscriptions, universe
 from tradeflow.session import scratch_path
