@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -23,11 +22,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # The shared folder comes from spark.checkpoint.dir when the environment
+    # sets it; a local session without it gets a temporary folder.
     session = build_session(
         "tradeflow-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "4",
-              "spark.default.parallelism": "4",
-              "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tradeflow-tests-")})
+              "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
