@@ -63,9 +63,9 @@ def training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """80/20 split of the training set, stratified by target, seed 42."""
-    return split.stratified_split(training_set_job(spark, tables_dir)).select(
-        "doc_id", "target", "split")
+    """80/20 split of the training set, stratified by target, seed 42: the
+    split the training jobs fit on, written once."""
+    return split_training_table(spark, tables_dir).select("doc_id", "target", "split")
 
 
 def split_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
