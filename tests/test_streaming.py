@@ -119,3 +119,37 @@ def test_publish_stream_equals_batch_and_survives_restart(spark, sf0001, tmp_pat
     run()
     got = spark.read.parquet(target).select("frame_id", "pos", "value")
     same(got, subscriptions.publishable_records(frames, symbols))
+
+
+def test_watermarked_buckets_are_emitted_once_and_drop_late_records(spark, tmp_path):
+    base = 1_704_067_200_000  # 2024-01-01T00:00:00Z
+    minute = 60_000
+
+    def record(rid, ms, price):
+        # Made-up wire records for one symbol.
+        payload = f'{{"i":"{rid}","T":{base + ms},"p":"{price}","v":"1","S":"Buy","s":"X"}}'
+        return (rid, 0, rid, None, bytearray(payload.encode()))
+
+    deliveries = [
+        [record(1, 0, 10), record(2, 30_000, 12), record(3, 20 * minute, 11)],
+        [record(5, 40 * minute, 13), record(6, 41 * minute, 14)],
+        # Arrives after its minute was closed and emitted: dropped, not re-emitted.
+        [record(4, 10_000, 99)],
+    ]
+    inbox = tmp_path / "in"
+    for k, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(
+            str(inbox / f"part-{k:03d}"))
+        # The file source reads files in arrival (modification time) order.
+        for f in (inbox / f"part-{k:03d}").glob("*.parquet"):
+            os.utime(f, (1_700_000_000 + 60 * k, 1_700_000_000 + 60 * k))
+    q = jobs.start_live_buckets_watermark(stream_of(spark, str(inbox)), str(tmp_path / "out"),
+                                          str(tmp_path / "ck"), available_now=True)
+    q.awaitTermination()
+    out = {(r.symbol, r.bucket_start.minute): (r.trades, r.median_price)
+           for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert out[("X", 0)] == (2, 11.0)          # the late record did not join it
+    assert out[("X", 20)] == (1, 11.0)
+    assert ("X", 40) not in out and ("X", 41) not in out   # still open at the end
+    rows = spark.read.parquet(str(tmp_path / "out")).groupBy("symbol", "bucket_start").count()
+    assert rows.where("count > 1").count() == 0  # each closed bucket once

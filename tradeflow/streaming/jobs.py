@@ -133,8 +133,9 @@ def start_live_buckets_watermark(records: DataFrame, target: str, checkpoint: st
                                  width: str = "1 minute", watermark: str = "10 minutes",
                                  available_now: bool = False) -> StreamingQuery:
     """Per-symbol buckets emitted once each, when the event-time watermark
-    passes their end; records later than the watermark are dropped and the
-    state stays bounded."""
+    passes their end, so the state stays bounded. A record arriving after
+    its bucket was closed is dropped; as with any Spark watermark, a late
+    record whose bucket is still open may yet be counted."""
     parsed = trades.parse_trades(records).where(
         F.col("original_time").isNotNull() & F.col("symbol").isNotNull())
     price = F.col("price")
