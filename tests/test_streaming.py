@@ -153,3 +153,16 @@ def test_watermarked_buckets_are_emitted_once_and_drop_late_records(spark, tmp_p
     assert ("X", 40) not in out and ("X", 41) not in out   # still open at the end
     rows = spark.read.parquet(str(tmp_path / "out")).groupBy("symbol", "bucket_start").count()
     assert rows.where("count > 1").count() == 0  # each closed bucket once
+
+
+def test_watermarked_dedupe_keeps_one_copy_of_each_replay(spark, records, tmp_path):
+    land(records, str(tmp_path / "in"), parts=3)
+    jobs.start_dedupe(stream_of(spark, str(tmp_path / "in")), str(tmp_path / "out"),
+                      str(tmp_path / "ck"), available_now=True, watermark="7 days").awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "out"))
+    keyed = trades.parse_trades(records).where("symbol IS NOT NULL AND trade_id IS NOT NULL")
+    # Every key is kept once, as without a watermark; the week-long
+    # watermark covers every replay in the data.
+    want = keyed.select("symbol", "trade_id").distinct().count()
+    assert out.select("symbol", "trade_id").distinct().count() == out.count()
+    assert out.count() == want
