@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.json_fields import is_finite
 from tradeflow.functions.timefmt import bucket_ms
+from tradeflow.session import materialize
 from tradeflow.sources.store import trade_time_ms
 
 #: Width of the time buckets the ordered window runs in.
@@ -55,19 +56,31 @@ def next_price_labels(rows: DataFrame, by: str | None = None,
         part = [by]
     t = F.col("trade_time_ms")
     kept = kept.withColumn("_b", bucket_ms(t, bucket_width_ms))
-    hot = (kept.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > F.lit(max_bucket_rows))
+    # Same order as the window: time, trade id with NULL first, then id.
+    key = F.struct(t, F.col("trade_id").isNotNull(), F.col("trade_id"), F.col(id_col))
+    # One pass gives every bucket's size and first price; the table is small
+    # (one row per bucket) and is written once, since several branches read it.
+    buckets = materialize(kept.groupBy(*part, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by("price", key).alias("_first")))
+    hot = (buckets.where(F.col("_n") > F.lit(max_bucket_rows))
            .select(*part, "_b", F.lit(True).alias("_hot")))
-    kept = (kept.join(hot, on=part + ["_b"], how="left")
-            .withColumn("_sub", F.when(F.col("_hot"), t - F.col("_b")).otherwise(F.lit(0)))
-            .drop("_hot"))
     chunk = [*part, "_b", "_sub"]
+    if hot.limit(1).count() == 0:
+        kept = kept.withColumn("_sub", F.lit(0).cast("bigint"))
+        firsts = buckets.select(*part, "_b", F.lit(0).cast("bigint").alias("_sub"), "_first")
+    else:
+        kept = (kept.join(hot, on=part + ["_b"], how="left")
+                .withColumn("_sub", F.when(F.col("_hot"), t - F.col("_b"))
+                            .otherwise(F.lit(0)).cast("bigint")))
+        calm = (buckets.where(F.col("_n") <= F.lit(max_bucket_rows))
+                .select(*part, "_b", F.lit(0).cast("bigint").alias("_sub"), "_first"))
+        burst = (kept.where(F.col("_hot")).groupBy(*chunk)
+                 .agg(F.min_by("price", key).alias("_first")))
+        firsts = calm.unionByName(burst)
+        kept = kept.drop("_hot")
     order = [t.asc(), F.col("trade_id").asc_nulls_first(), F.col(id_col).asc()]
     inside = Window.partitionBy(*chunk).orderBy(*order)
     kept = kept.withColumn("_next_inside", F.lead("price").over(inside))
-    # Same order as the window: time, trade id with NULL first, then id.
-    key = F.struct(t, F.col("trade_id").isNotNull(), F.col("trade_id"), F.col(id_col))
-    firsts = kept.groupBy(*chunk).agg(F.min_by("price", key).alias("_first"))
     across = Window.partitionBy(*part).orderBy("_b", "_sub")
     firsts = firsts.select(*chunk, F.lead("_first").over(across).alias("_next_chunk"))
     joined = kept.join(firsts, on=chunk, how="left")
