@@ -59,21 +59,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new, unused folder path under the checkpoint root for one run.
+
+    The folder is removed when the session's JVM ends, as later reads of the
+    result may still need it until then.
+    """
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(jvm_path)
+    files.deleteOnExit(jvm_path)
+    return f"{path}/data"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate table to the checkpoint folder and return
-    it, so the several branches of one plan that read it (a ranking, a
-    relabelling, a grid) do not each recompute it from the raw data.
-
-    Column pruning gives each branch a slightly different copy of the same
-    aggregation, which defeats Spark's exchange reuse; writing the table once
-    (one job computes and writes it) makes the shared input one table, and a
-    lost executor later re-reads it instead of recomputing it. Use it only on
-    aggregated, bounded tables.
+    """Write an intermediate table to the checkpoint folder and return it.
+
+    Several branches of one plan that read the table (a ranking, a relabelling,
+    a grid) then do not each recompute it from the raw data, and a lost
+    executor later re-reads it instead of recomputing it.
     """
     path = scratch_path(df.sparkSession, "intermediate")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
