@@ -59,7 +59,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     lines = _lines(docs)
-    keyed = lines.select("id", _segment_keys(F.col("line"), F.char_length("line")).alias("buckets"))
+    # Copies of a line are one row before its keys are dealt out.
+    keyed = (lines.select("id", _segment_keys(F.col("line"), F.char_length("line")).alias("buckets"))
+             .groupBy("id").agg(F.any_value("buckets").alias("buckets")))
 
     def load(ids: DataFrame) -> DataFrame:
         return (lines.join(ids, "id", "left_semi").groupBy("id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.session import materialize
@@ -49,7 +49,7 @@ def link_buckets(members: DataFrame, load: Callable[[DataFrame], DataFrame],
                  linked: Callable[[Column, Column], Column]) -> DataFrame:
     """Components of rows that share a bucket and pass a test in pairs.
 
-    ``members`` has ``id`` (bigint) and ``buckets`` (array<bigint>).
+    ``members`` has ``id`` (bigint, no value twice) and ``buckets`` (array<bigint>).
     ``load(ids)`` gives ``id`` and ``payload`` for a table of ids, and
     ``linked(p, q)`` says whether two payloads are linked. Returns ``id`` and
     ``component`` (the smallest id reached) of every id that has a link.
@@ -61,10 +61,10 @@ def link_buckets(members: DataFrame, load: Callable[[DataFrame], DataFrame],
     outside a bucket's main component is compared with all rows of the others,
     so no link between two components is missed.
     """
-    rows = members.select("id", F.explode("buckets").alias("bucket"))
-    shared = (rows.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low != high").select("bucket"))
-    rows = materialize(rows.join(shared, "bucket").distinct())
+    bucket = Window.partitionBy("bucket")
+    rows = materialize(members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
+                       .withColumns({"low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
+                       .where("low != high").select("id", "bucket"))
     payloads = materialize(load(rows.select("id").distinct()))
     links = None
     components = None
