@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
+from tradeflow.functions.json_fields import is_finite
 from tradeflow.operators import labels, split
 from tradeflow.plans import training as tr
 from tradeflow.sources import training_csv
@@ -28,10 +30,14 @@ def test_chunked_label_equals_one_big_window(spark, sf001, by):
     rows = tr.store_rows(spark, sf001).withColumn(
         "trade_time_ms", F.coalesce("original_time", F.unix_millis(F.try_to_timestamp(
             "timestamp", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))))
-    whole = labels.next_price_labels(rows, by, bucket_width_ms=86_400_000 * 30,
-                                     max_bucket_rows=10**9)
-    for width, cap in ((1_000, 10**9), (60_000, 3), (3_600_000, 10)):
-        cut = labels.next_price_labels(rows, by, bucket_width_ms=width, max_bucket_rows=cap)
+    rows = rows.where(F.col("trade_time_ms").isNotNull() & is_finite(F.col("price")))
+    rows = rows.where(F.col(by).isNotNull()) if by else rows
+    order = Window.partitionBy(*([by] if by else [])).orderBy(
+        "trade_time_ms", F.col("trade_id").asc_nulls_first(), "doc_id")
+    whole = (rows.withColumn("next_price", F.lead("price").over(order)).where("next_price is not null")
+             .withColumn("target", (F.col("next_price") > F.col("price")).cast("int")))
+    for chunk, span in ((1_000, 3_600_000), (1, 60_000)):
+        cut = labels.next_price_labels(rows, by, chunk_ms=chunk, span_ms=span).select(whole.columns)
         assert cut.exceptAll(whole).count() == 0 and whole.exceptAll(cut).count() == 0
 
 
@@ -51,7 +57,7 @@ def test_eight_trades(spark, by, want):
     df = spark.createDataFrame(
         [(tid, tid, base + ms, sym, p) for tid, ms, sym, p in EIGHT],
         "doc_id string, trade_id string, trade_time_ms bigint, symbol string, price double")
-    got = {r.doc_id: r.target for r in labels.next_price_labels(df, by, 60_000).collect()}
+    got = {r.doc_id: r.target for r in labels.next_price_labels(df, by).collect()}
     assert got == want
 
 

@@ -17,15 +17,23 @@ from pyspark.sql import functions as F
 #: bare fraction), optional exponent. No spaces, no thousands separators.
 DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-#: Special floating-point words accepted in number text, compared lower-case.
-NAN_WORDS = ("nan", "+nan", "-nan")
-POS_INF_WORDS = ("infinity", "+infinity", "inf", "+inf")
-NEG_INF_WORDS = ("-infinity", "-inf")
+#: Words that number text may hold instead of digits, spelled exactly so.
+SPECIAL_NUMBERS = ("NaN", "Infinity", "-Infinity")
+
+#: Written after a document before it is parsed; see ``parse_variant``.
+END_KEY = "__end_of_document"
 
 
 def parse_variant(text: Column) -> Column:
-    """JSON text -> variant; NULL for NULL, empty, cut-short or non-JSON text."""
-    return F.try_parse_json(text)
+    """JSON text -> variant; NULL for NULL, empty, cut-short or non-JSON text.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows. So the text is parsed as a field with another one after it: with
+    anything behind the value, the second field can't be read.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END_KEY}":0}}')))
+    ended = F.try_variant_get(parsed, f"$.{END_KEY}", "int") == 0
+    return F.when(ended, F.variant_get(parsed, "$.value", "variant"))
 
 
 def json_kind(doc: Column, key: str | None = None) -> Column:
@@ -49,13 +57,9 @@ def is_number_kind(kind: Column) -> Column:
 
 
 def decimal_text_to_double(text: Column) -> Column:
-    """Decimal text -> double. ``NaN`` and ``Infinity`` words give NaN and
-    infinities; any other text (empty, words, ``1,5``) gives NULL."""
-    low = F.lower(text)
-    return (F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-            .when(low.isin(*NAN_WORDS), F.lit(float("nan")))
-            .when(low.isin(*POS_INF_WORDS), F.lit(float("inf")))
-            .when(low.isin(*NEG_INF_WORDS), F.lit(float("-inf"))))
+    """Decimal text -> double. ``NaN``, ``Infinity`` and ``-Infinity`` give
+    these values; any other text (empty, other words, ``1,5``) gives NULL."""
+    return F.when(text.rlike(DECIMAL_TEXT) | text.isin(*SPECIAL_NUMBERS), text.try_cast("double"))
 
 
 def is_finite(value: Column) -> Column:

@@ -28,8 +28,8 @@ AUTO_WIDTHS_MS = (
 #: Default bucket width of the date histograms: one hour.
 DEFAULT_WIDTH_MS = 3_600_000
 
-#: Largest grid (series x buckets) a histogram may emit.
-MAX_CELLS = 50_000_000
+#: Buckets that a row of the grid grows by at once.
+RUN_OF_BUCKETS = 4096
 
 
 def auto_width_expr(span_ms: Column, max_buckets: int) -> Column:
@@ -76,8 +76,7 @@ def date_histogram_auto(rows: DataFrame, t_col: str = "t", start_ms: int | None
 
 
 def fill_grid(agg: DataFrame, series_cols: Sequence[str], bin_col: str, step: int,
-              lo: int | None = None, hi: int | None = None,
-              max_cells: int = MAX_CELLS) -> DataFrame:
+              lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Left-join ``agg`` onto the full grid of its series x bins.
 
     ``agg`` has one row per non-empty ``(series..., bin)``. Bins run from
@@ -91,23 +90,21 @@ def fill_grid(agg: DataFrame, series_cols: Sequence[str], bin_col: str, step: in
                                                F.max(bin_col).alias("_hi"))
         everyone = Window.partitionBy()  # the series table is small
         series = (series.withColumn("_lo", F.min("_lo").over(everyone))
-                  .withColumn("_hi", F.max("_hi").over(everyone))
-                  .withColumn("_series", F.count(F.lit(1)).over(everyone)))
+                  .withColumn("_hi", F.max("_hi").over(everyone)))
     else:
-        series = agg.agg(F.min(bin_col).alias("_lo"), F.max(bin_col).alias("_hi"),
-                         F.lit(1).alias("_series"))
+        series = agg.agg(F.min(bin_col).alias("_lo"), F.max(bin_col).alias("_hi"))
     if lo is not None and hi is not None:
-        if ((hi - lo) // step + 1) > max_cells:
-            raise ValueError("histogram grid too large; use a wider bucket")
         series = series.withColumn("_lo", F.lit(lo)).withColumn("_hi", F.lit(hi))
-    cells = ((F.col("_hi") - F.col("_lo")) / F.lit(step) + 1) * F.col("_series")
-    checked_lo = F.when(cells <= F.lit(max_cells), F.col("_lo")).otherwise(
-        F.raise_error(F.lit("histogram grid too large; use a wider bucket")))
-    grid = series.select(
-        *series_cols,
-        F.explode(F.sequence(checked_lo.cast(_bin_type(agg, bin_col)),
-                             F.col("_hi").cast(_bin_type(agg, bin_col)),
-                             F.lit(step).cast(_bin_type(agg, bin_col)))).alias(bin_col))
+    kind = _bin_type(agg, bin_col)
+    run = step * (RUN_OF_BUCKETS - 1)
+    # Runs of buckets first, then the buckets of each run, so that no row ever
+    # holds a whole series.
+    runs = series.select(*series_cols, "_hi", F.explode(F.sequence(
+        F.col("_lo").cast("bigint"), F.col("_hi").cast("bigint"),
+        F.lit(run + step).cast("bigint"))).alias("_run"))
+    grid = runs.select(*series_cols, F.explode(F.sequence(
+        F.col("_run"), F.least(F.col("_run") + F.lit(run), F.col("_hi").cast("bigint")),
+        F.lit(step).cast("bigint"))).alias(bin_col)).withColumn(bin_col, F.col(bin_col).cast(kind))
     return grid.join(agg, on=keys, how="left")
 
 

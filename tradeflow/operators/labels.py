@@ -6,11 +6,10 @@ Trades are ordered by ``(t, trade_id, doc_id)`` with a NULL trade id first.
 
 A plain ``lead`` over one window ordered by time would put every trade (or
 every trade of a hot symbol) into one task. Instead the window runs inside
-short time buckets, which spreads the work over many tasks, and a burst
-bucket is cut further, per millisecond; the last trade of a chunk takes its
-next price from the first trade of the next non-empty chunk, found by a
-``lead`` over the small table of chunk firsts. The result equals the plain
-global ``lead``.
+chunks of one second. The last trade of a chunk takes its next price from the
+first trade of the next chunk of the same hour, and the last chunk of an hour
+from the first trade of the next hour that has one. The result equals the
+plain global ``lead``.
 """
 
 from __future__ import annotations
@@ -23,87 +22,63 @@ from tradeflow.functions.timefmt import bucket_ms
 from tradeflow.session import materialize
 from tradeflow.sources.store import trade_time_ms
 
-#: Width of the time buckets the ordered window runs in.
-LABEL_BUCKET_MS = 60_000
-
-#: A bucket with more rows than this is cut into one chunk per millisecond.
-MAX_BUCKET_ROWS = 2_000_000
+#: Time that the ordered window covers at once, and time in which the first
+#: prices of these chunks are put in order.
+CHUNK_MS = 1_000
+SPAN_MS = 3_600_000
 
 LABEL_COLUMNS = ("doc_id", "symbol", "trade_time_ms", "price", "quantity", "is_buy",
                  "next_price", "target")
 
 
-def next_price_labels(rows: DataFrame, by: str | None = None,
-                      bucket_width_ms: int = LABEL_BUCKET_MS,
-                      id_col: str = "doc_id",
-                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def next_price_labels(rows: DataFrame, by: str | None = None, id_col: str = "doc_id",
+                      chunk_ms: int = CHUNK_MS, span_ms: int = SPAN_MS) -> DataFrame:
     """Label ``rows`` (with ``trade_time_ms``, ``trade_id``, ``price`` and
     ``id_col``) by the next price, globally or within ``by``.
 
     Rows need a time and a finite price; with ``by`` a non-NULL key too.
-    Returns the rows that have a next trade, plus ``next_price`` and ``target``.
-
-    The ordered window runs per chunk: a time bucket of ``bucket_width_ms``
-    or, for a bucket holding more than ``max_bucket_rows`` rows (a burst), one
-    chunk per millisecond of it. Chunks are contiguous runs of the trade
-    order, so the last trade of a chunk takes its next price from the first
-    trade of the next non-empty chunk.
+    Returns the rows that have a next trade, plus ``next_price`` and
+    ``target``. ``span_ms`` must be a multiple of ``chunk_ms``.
     """
     kept = rows.where(F.col("trade_time_ms").isNotNull() & is_finite(F.col("price")))
-    part = []
+    part = [by] if by else []
     if by:
         kept = kept.where(F.col(by).isNotNull())
-        part = [by]
     t = F.col("trade_time_ms")
-    kept = kept.withColumn("_b", bucket_ms(t, bucket_width_ms))
+    kept = kept.withColumns({"_span": bucket_ms(t, span_ms), "_chunk": bucket_ms(t, chunk_ms)})
+    chunk = [*part, "_span", "_chunk"]
     # Same order as the window: time, trade id with NULL first, then id.
     key = F.struct(t, F.col("trade_id").isNotNull(), F.col("trade_id"), F.col(id_col))
-    # One pass gives every bucket's size and first price; the table is small
-    # (one row per bucket) and is written once, since several branches read it.
-    buckets = materialize(kept.groupBy(*part, "_b").agg(
-        F.count(F.lit(1)).alias("_n"), F.min_by("price", key).alias("_first")))
-    hot = (buckets.where(F.col("_n") > F.lit(max_bucket_rows))
-           .select(*part, "_b", F.lit(True).alias("_hot")))
-    chunk = [*part, "_b", "_sub"]
-    if hot.limit(1).count() == 0:
-        kept = kept.withColumn("_sub", F.lit(0).cast("bigint"))
-        firsts = buckets.select(*part, "_b", F.lit(0).cast("bigint").alias("_sub"), "_first")
-    else:
-        kept = (kept.join(hot, on=part + ["_b"], how="left")
-                .withColumn("_sub", F.when(F.col("_hot"), t - F.col("_b"))
-                            .otherwise(F.lit(0)).cast("bigint")))
-        calm = (buckets.where(F.col("_n") <= F.lit(max_bucket_rows))
-                .select(*part, "_b", F.lit(0).cast("bigint").alias("_sub"), "_first"))
-        burst = (kept.where(F.col("_hot")).groupBy(*chunk)
-                 .agg(F.min_by("price", key).alias("_first")))
-        firsts = calm.unionByName(burst)
-        kept = kept.drop("_hot")
-    order = [t.asc(), F.col("trade_id").asc_nulls_first(), F.col(id_col).asc()]
-    inside = Window.partitionBy(*chunk).orderBy(*order)
-    kept = kept.withColumn("_next_inside", F.lead("price").over(inside))
-    across = Window.partitionBy(*part).orderBy("_b", "_sub")
-    firsts = firsts.select(*chunk, F.lead("_first").over(across).alias("_next_chunk"))
-    joined = kept.join(firsts, on=chunk, how="left")
-    nxt = F.coalesce(F.col("_next_inside"), F.col("_next_chunk"))
-    return (joined.withColumn("next_price", nxt)
+    firsts = materialize(kept.groupBy(*chunk).agg(F.min_by("price", key).alias("_first")))
+    # One row for each span of time, so this table follows the calendar.
+    spans = firsts.groupBy(*part, "_span").agg(F.min_by("_first", "_chunk").alias("_first"))
+    later = Window.partitionBy(*part).orderBy("_span")
+    spans = spans.select(*part, "_span", F.lead("_first").over(later).alias("_next_span"))
+    within = Window.partitionBy(*part, "_span").orderBy("_chunk")
+    bridges = (firsts.withColumn("_next_chunk", F.lead("_first").over(within))
+               .join(spans, [*part, "_span"])
+               .select(*chunk, F.coalesce("_next_chunk", "_next_span").alias("_next_outside")))
+    inside = Window.partitionBy(*chunk).orderBy(
+        t.asc(), F.col("trade_id").asc_nulls_first(), F.col(id_col).asc())
+    nxt = F.coalesce(F.lead("price").over(inside), F.col("_next_outside"))
+    return (kept.join(bridges, on=chunk).withColumn("next_price", nxt)
             .where(F.col("next_price").isNotNull())
             .withColumn("target", (F.col("next_price") > F.col("price")).cast("int"))
-            .drop("_b", "_sub", "_next_inside", "_next_chunk"))
+            .drop("_span", "_chunk", "_next_outside"))
 
 
-def store_labels(store_rows: DataFrame, by: str | None = None,
-                 bucket_width_ms: int = LABEL_BUCKET_MS) -> DataFrame:
-    """Direction labels of store documents: ``LABEL_COLUMNS``."""
+def store_labels(store_rows: DataFrame, by: str | None = None, id_col: str = "doc_id") -> DataFrame:
+    """Direction labels of store documents: ``LABEL_COLUMNS``, with the store's
+    own id column in place of ``doc_id`` if another is named."""
     rows = store_rows.withColumn("trade_time_ms", trade_time_ms(store_rows))
-    labelled = next_price_labels(rows, by, bucket_width_ms)
-    return labelled.select(*LABEL_COLUMNS)
+    labelled = next_price_labels(rows, by, id_col)
+    return labelled.select(id_col, *LABEL_COLUMNS[1:])
 
 
-def store_labels_with_prediction(store_rows: DataFrame, by: str | None = "symbol",
-                                 bucket_width_ms: int = LABEL_BUCKET_MS) -> DataFrame:
+def store_labels_with_prediction(store_rows: DataFrame, by: str | None = "symbol") -> DataFrame:
     """Labels that also carry the stored ``prediction`` of each document."""
     rows = store_rows.withColumn("trade_time_ms", trade_time_ms(store_rows))
-    labelled = next_price_labels(rows, by, bucket_width_ms)
+    labelled = next_price_labels(rows, by)
     return labelled.select(*LABEL_COLUMNS, "prediction")
 
 

@@ -65,10 +65,17 @@ def _with_inputs(df: DataFrame) -> DataFrame:
     return out
 
 
-def fit_direction_model(train: DataFrame, label: str = "target", **forest) -> PipelineModel:
-    """Fit the forest on rows with usable features and a label."""
+def fit_direction_model(train: DataFrame, label: str = "target", partitions: int = 32,
+                        **forest) -> PipelineModel:
+    """Fit the forest on rows with usable features and a label.
+
+    The forest samples rows by partition and place, so they are first put into
+    ``partitions`` by their values, in order: the same rows then give the same
+    model however they were stored.
+    """
     data = (_with_inputs(train.where(scorable() & F.col(label).isNotNull()))
-            .withColumn("_label", F.col(label).cast("double")))
+            .select(*_INPUTS, F.col(label).cast("double").alias("_label"))
+            .repartition(partitions, *_INPUTS).sortWithinPartitions(*_INPUTS, "_label"))
     return forest_pipeline(**forest).fit(data)
 
 

@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.timefmt import bucket_ms, event_time
 from tradeflow.operators.histograms import DEFAULT_WIDTH_MS, auto_width, fill_grid, grid_bounds
-from tradeflow.operators.top_terms import clean_double, label_series, top_keys
+from tradeflow.operators.medians import exact_medians
+from tradeflow.operators.top_terms import label_series, top_keys
 from tradeflow.session import materialize
-from tradeflow.sources.store import in_range, trade_time_ms
+from tradeflow.sources.store import date_partition_filter, in_range, trade_time_ms
 
 
 def panel_rows(store_rows: DataFrame, start_ms: int | None = None,
                end_ms: int | None = None) -> DataFrame:
-    """Store rows with trade time ``t`` (ms) inside the range."""
+    """Store rows with trade time ``t`` (ms) inside the range. On a store
+    partitioned by ``trade_date``, only the dates of the range are read."""
+    if "trade_date" in store_rows.columns and (start_ms is not None or end_ms is not None):
+        store_rows = store_rows.where(date_partition_filter(start_ms, end_ms))
     rows = store_rows.withColumn("t", trade_time_ms(store_rows))
     return rows.where(in_range(F.col("t"), start_ms, end_ms))
 
@@ -69,8 +73,7 @@ def median_by_series_over_time(store_rows: DataFrame, key: str, n: int,
     width_ms = resolve_width(rows, width_ms, start_ms, end_ms)
     top = top_keys(rows, key, n, "median", "price")
     labelled = _bucketed(label_series(rows, key, top), width_ms)
-    agg = materialize(labelled.groupBy(key, "is_other", "_b").agg(
-        F.median(clean_double("price")).alias("median_price")))
+    agg = materialize(exact_medians(labelled, [key, "is_other", "_b"], "price", "median_price"))
     return _finish_over_time(agg, key, "median_price", width_ms, start_ms, end_ms)
 
 
@@ -148,8 +151,8 @@ def quantity_by_prediction(store_rows: DataFrame, start_ms: int | None = None,
                            end_ms: int | None = None) -> DataFrame:
     """Panel 5: exact median quantity per prediction bin (width 1)."""
     rows = panel_rows(store_rows, start_ms, end_ms).where(F.col("prediction").isNotNull())
-    agg = materialize(rows.groupBy(F.col("prediction").cast("int").alias("prediction")).agg(
-        F.median(clean_double("quantity")).alias("median_quantity")))
+    rows = rows.withColumn("prediction", F.col("prediction").cast("int"))
+    agg = materialize(exact_medians(rows, ["prediction"], "quantity", "median_quantity"))
     return fill_grid(agg, [], "prediction", 1).select("prediction", "median_quantity")
 
 
@@ -164,8 +167,8 @@ def price_by_prediction_over_time(store_rows: DataFrame, width_ms: int = DEFAULT
     rows = panel_rows(store_rows, start_ms, end_ms).where(F.col("prediction").isNotNull())
     width_ms = resolve_width(rows, width_ms, start_ms, end_ms)
     rows = _bucketed(rows, width_ms)
-    agg = materialize(rows.groupBy("_b", F.col("prediction").cast("int").alias("prediction")).agg(
-        F.median(clean_double("price")).alias("median_price")))
+    rows = rows.withColumn("prediction", F.col("prediction").cast("int"))
+    agg = materialize(exact_medians(rows, ["_b", "prediction"], "price", "median_price"))
     everyone = Window.partitionBy()
     lo, hi = grid_bounds(start_ms, end_ms, width_ms)
     ranges = agg.groupBy("prediction").agg(F.min("_b").alias("_lo_b"), F.max("_b").alias("_hi_b"))

@@ -15,36 +15,32 @@ rows to relabel them. The broadcast side is bounded by ``n``, never by data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.operators.medians import exact_medians
 from tradeflow.session import materialize
 
 OTHER = "Other"
 
 
-def clean_double(col: str | Column) -> Column:
-    """The value with NaN turned into NULL, so aggregates ignore it."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~F.isnan(c), c)
-
-
-def metric_expr(metric: str, value_col: str | None) -> Column:
-    """``count`` of rows or exact ``median`` of ``value_col`` (NULL/NaN ignored)."""
+def with_metric(rows: DataFrame, by: list[str], metric: str, value_col: str | None,
+                name: str) -> DataFrame:
+    """``by`` and ``name``: the ``count`` of rows or the exact ``median`` of
+    ``value_col`` (NULL/NaN ignored) in each group."""
     if metric == "count":
-        return F.count(F.lit(1)).cast("double")
+        return rows.groupBy(*by).agg(F.count(F.lit(1)).cast("double").alias(name))
     if metric == "median":
         if not value_col:
             raise ValueError("median needs a value column")
-        return F.median(clean_double(value_col))
+        return exact_medians(rows, by, value_col, name)
     raise ValueError(f"unknown metric {metric!r}")
 
 
 def top_keys(df: DataFrame, key: str, n: int, metric: str = "count",
              value_col: str | None = None) -> DataFrame:
     """The ``n`` best keys as ``(key, _rank)``; NULL keys never rank."""
-    per_key = (df.where(F.col(key).isNotNull())
-               .groupBy(key).agg(metric_expr(metric, value_col).alias("_metric")))
+    per_key = with_metric(df.where(F.col(key).isNotNull()), [key], metric, value_col, "_metric")
     top = per_key.orderBy(F.col("_metric").desc_nulls_last(), F.col(key).asc()).limit(n)
     return top.select(key, F.lit(True).alias("_top"))
 
@@ -83,6 +79,5 @@ def top_terms_other(df: DataFrame, key: str = "symbol", n: int = 5,
         out = labelled.groupBy("term", "is_other").agg(F.sum("_n").cast("double").alias("value"))
     else:
         labelled = label_series(rows, key, top_keys(rows, key, n, metric, value_col), "term")
-        out = labelled.groupBy("term", "is_other").agg(
-            metric_expr(metric, value_col).alias("value"))
+        out = with_metric(labelled, ["term", "is_other"], metric, value_col, "value")
     return out.select(F.col("term").cast("string"), "is_other", F.col("value").cast("double"))

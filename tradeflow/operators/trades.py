@@ -232,8 +232,9 @@ def enrich_records(records: DataFrame, model=None) -> DataFrame:
     return enriched.select(*ENRICHED_COLUMNS)
 
 
-def write_store(rows: DataFrame, target: str) -> None:
+def write_store(rows: DataFrame, target: str, files_per_date: int = 8) -> None:
     """Append enriched rows to a store folder partitioned by ``trade_date``;
-    the first write creates it. Rows without a time land in the NULL
+    the first write creates it, and each write adds at most ``files_per_date`` files to a date. Rows without a time land in the NULL
     partition."""
-    rows.write.mode("append").partitionBy("trade_date").parquet(target)
+    dealt = rows.repartition("trade_date", F.pmod(F.xxhash64("record_id"), F.lit(files_per_date)))
+    dealt.write.mode("append").partitionBy("trade_date").parquet(target)

@@ -15,12 +15,12 @@ from tradeflow.sources import topic
 from tradeflow.sources.catalog import instrument_catalog
 from tradeflow.sources.frames import frames_to_trades
 from tradeflow.sources.tables import (
-    FEED_FRAMES, INSTRUMENT_RESPONSES, TRADE_STORE, read_table, spread_for_cpu)
+    FEED_FRAMES, INSTRUMENT_RESPONSES, TRADE_STORE, read_table)
 
 
 def landed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed feed frames, spread over the cores for parsing."""
-    return spread_for_cpu(read_table(spark, tables_dir, FEED_FRAMES))
+    """The landed feed frames."""
+    return read_table(spark, tables_dir, FEED_FRAMES)
 
 
 def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Staged delivery of the landed topic, to exercise a stream restart.
+"""Enrichment of a topic that is delivered in stages.
 
-The landed ``trade_records`` table is delivered into a landing folder in
-stages cut by broker time; after each stage the enrichment stream is started
-with the same checkpoint and store, drains what is there, and stops. The
-library's streaming job does all the work; only the staging lives here.
+The landed ``trade_records`` table arrives in a landing folder in stages cut by
+broker time. After each stage the enrichment stream starts with the same
+checkpoint and store, takes what is there, and stops, as a job does that runs
+once for each delivery.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def stage_cuts(records: DataFrame, stages: int) -> list:
     return [row.lo + step * k for k in range(1, stages)]
 
 
-def stream_resume(spark: SparkSession, tables_dir: str, stages: int = STAGES) -> DataFrame:
+def stream_resume_job(spark: SparkSession, tables_dir: str, stages: int = STAGES) -> DataFrame:
+    """The store after all stages, each record in it once."""
     records = topic_records(spark, tables_dir)
     landing = scratch_path(spark, "landing")
     store = scratch_path(spark, "resume-store")
@@ -51,7 +52,7 @@ def stream_resume(spark: SparkSession, tables_dir: str, stages: int = STAGES) ->
             part = part.where(F.col("broker_time") < F.lit(hi))
         part.write.parquet(f"{landing}/stage-{k:03d}")
         stream = read_topic_stream(spark, landing, options={
-            "recursiveFileLookup": "true", "maxFilesPerTrigger": "2"})
+            "recursiveFileLookup": "true"})
         start_enrichment(stream, store, checkpoint, available_now=True).awaitTermination()
     return spark.read.parquet(store).select(
         "record_id", "trade_id", "original_time", "price", "quantity", "symbol", "side",

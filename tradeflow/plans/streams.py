@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.operators import trades
 from tradeflow.plans.collector import default_universe
-from tradeflow.plans.training import _memo_path, fitted_store_model
-from tradeflow.session import scratch_path
+from tradeflow.plans.training import fitted_store_model, memo_path
+from tradeflow.session import materialize, scratch_path
 from tradeflow.sources.tables import FEED_FRAMES, TRADE_RECORDS, table_path
 from tradeflow.streaming import jobs
 
@@ -21,26 +21,22 @@ FRAME_RECORD_SCHEMA = "frame_id bigint, conn_id int, received_at timestamp, mess
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str, schema: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a file stream, in file-name order.
 
     A table stored as a folder of files is streamed as that folder; a table
     stored as one file is streamed from its parent folder with a file-name
-    filter, since a file stream watches folders. When the landed files are
-    fewer than the cores, each micro-batch is dealt round-robin over the
-    cores before parsing (a Kafka source gets the same from its
-    ``minPartitions`` option).
+    filter, since a file stream watches folders. A micro-batch takes all files
+    that wait unless ``max_files_per_trigger`` limits it.
     """
     path = table_path(tables_dir, name)
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = spark.read.schema(schema).parquet(path).inputFiles()
-    cores = spark.sparkContext.defaultParallelism
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    else:
-        stream = reader.parquet(path)
-    return stream.repartition(cores) if len(files) < cores else stream
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +45,7 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _model_path(spark: SparkSession, tables_dir: str) -> str:
     fitted_store_model(spark, tables_dir)
-    return _memo_path(spark, tables_dir, "model")
+    return memo_path(spark, tables_dir, "model")
 
 
 def stream_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +112,8 @@ def stream_publish_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish subscribed trades of the frame stream (universe of the
     earliest successful reply, fixed at start) to a folder."""
     frames = landed_stream(spark, tables_dir, FEED_FRAMES, FRAME_RECORD_SCHEMA)
-    symbols = default_universe(spark, tables_dir, "earliest")
+    # Written once, so every micro-batch and every restart uses the same symbols.
+    symbols = materialize(default_universe(spark, tables_dir, "earliest"))
     target = scratch_path(spark, "stream-published")
     query = jobs.start_publish_feed(frames, symbols, target,
                                     scratch_path(spark, "stream-published-checkpoint"),

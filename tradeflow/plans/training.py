@@ -21,7 +21,7 @@ from tradeflow.operators import labels, model, split
 from tradeflow.session import scratch_path
 from tradeflow.sources import training_csv
 from tradeflow.sources.store import DEFAULT_PATTERN, store_union
-from tradeflow.sources.tables import TRADE_STORE, TRAINING_LINES, read_table
+from tradeflow.sources.tables import TRADE_STORE, TRAINING_LINES, read_table, table_version
 
 #: Declared schema of store documents, for reading exports back.
 STORE_SCHEMA = (
@@ -29,16 +29,23 @@ STORE_SCHEMA = (
     "symbol string, side string, is_block_trade boolean, reduce_position_indicator boolean, "
     "timestamp string, is_buy double, prediction int, original_time bigint")
 
-# Materialised inputs and models, per session and tables folder.
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+# Split training sets and models written in this run, by session, kind and
+# state of the table they were made from.
+_WRITTEN: dict[tuple, str] = {}
 
 
-def _memo_path(spark: SparkSession, tables_dir: str, what: str) -> str | None:
-    return _WRITTEN.get((spark.sparkContext.applicationId, tables_dir, what))
+def _memo_key(spark: SparkSession, tables_dir: str, what: str) -> tuple:
+    table = TRAINING_LINES if what.startswith("csv") else TRADE_STORE
+    return spark.sparkContext.applicationId, tables_dir, what, table_version(spark, tables_dir, table)
+
+
+def memo_path(spark: SparkSession, tables_dir: str, what: str) -> str | None:
+    """Where this session wrote ``what`` for the table as it is now, if it did."""
+    return _WRITTEN.get(_memo_key(spark, tables_dir, what))
 
 
 def _remember(spark: SparkSession, tables_dir: str, what: str, path: str) -> str:
-    _WRITTEN[(spark.sparkContext.applicationId, tables_dir, what)] = path
+    _WRITTEN[_memo_key(spark, tables_dir, what)] = path
     return path
 
 
@@ -70,7 +77,7 @@ def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The split training set, written once to the checkpoint folder."""
-    path = _memo_path(spark, tables_dir, "split")
+    path = memo_path(spark, tables_dir, "split")
     if path is None:
         labelled = labels.store_labels(store_rows(spark, tables_dir), by="symbol")
         rows_path = scratch_path(spark, "training-set")
@@ -83,7 +90,7 @@ def split_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fitted_store_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The forest fitted on the store's training part, saved and loaded."""
-    path = _memo_path(spark, tables_dir, "model")
+    path = memo_path(spark, tables_dir, "model")
     if path is None:
         train = split_training_table(spark, tables_dir).where(F.col("split") == split.TRAIN)
         fitted = model.fit_direction_model(train)
@@ -107,22 +114,20 @@ def train_direction_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
     fitted = fitted_store_model(spark, tables_dir)
     test = split_training_table(spark, tables_dir).where(F.col("split") == split.TEST)
     pred = model.score(test, fitted).select("doc_id", "symbol", "target", "prediction")
-    metrics_path = _memo_path(spark, tables_dir, "model") + "-metrics"
+    metrics_path = memo_path(spark, tables_dir, "model") + "-metrics"
     model.holdout_metrics(pred).write.mode("overwrite").parquet(metrics_path)
     return pred
 
 
 def model_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of the fitted model and of its saved-and-loaded copy."""
-    fitted = fitted_store_model(spark, tables_dir)
-    path = model.save_model(fitted, scratch_path(spark, "model-copy"))
-    loaded = model.load_model(path)
-    rows = split_training_table(spark, tables_dir).select(
-        "doc_id", "price", "quantity", "is_buy")
-    first = model.score(rows, fitted).select("doc_id", "prediction")
-    second = model.score(rows, loaded).select(
-        "doc_id", F.col("prediction").alias("prediction_loaded"))
-    return first.join(second, on="doc_id", how="inner")
+    """Predictions of a model as fitted and of its saved-and-loaded copy."""
+    rows = split_training_table(spark, tables_dir)
+    fitted = model.fit_direction_model(rows.where(F.col("split") == split.TRAIN))
+    loaded = model.load_model(model.save_model(fitted, scratch_path(spark, "model-copy")))
+    first = model.score(rows.select("doc_id", "price", "quantity", "is_buy"), fitted).select(
+        "doc_id", "price", "quantity", "is_buy", F.col("prediction").alias("_fitted"))
+    return model.score(first, loaded).select(
+        "doc_id", F.col("_fitted").alias("prediction"), F.col("prediction").alias("prediction_loaded"))
 
 
 def rescore_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +179,7 @@ def csv_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("price").isNotNull() & ~F.isnan("price")
         & F.col("quantity").isNotNull() & ~F.isnan("quantity")
         & F.col("is_buy").isNotNull() & ~F.isnan("is_buy") & F.col("target").isNotNull())
-    path = _memo_path(spark, tables_dir, "csv-split")
+    path = memo_path(spark, tables_dir, "csv-split")
     if path is None:
         rows_path = scratch_path(spark, "csv-rows")
         usable.write.parquet(rows_path)
@@ -185,7 +190,7 @@ def csv_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_csv_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    path = _memo_path(spark, tables_dir, "csv-model")
+    path = memo_path(spark, tables_dir, "csv-model")
     if path is None:
         train = csv_training_rows(spark, tables_dir).where(F.col("split") == split.TRAIN)
         fitted = model.fit_direction_model(train)
@@ -231,7 +236,7 @@ def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_roo
     labelled trades, and score the following interval with each new model.
 
     Returns one row per refit: ``refit_at, model_path, train_rows,
-    scored_rows, hits, hit_rate``. The schedule (a handful of refit times over
+    scored_rows, hits, hit_rate``; none if the store is shorter than the range. The schedule (a handful of refit times over
     the store's span) is the only driver-side loop; every fit and every score
     is a distributed job. The labelled rows are written once to the
     checkpoint folder so each refit reads a short lineage.
@@ -241,12 +246,13 @@ def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_roo
     labels.training_set(labelled, keep=("trade_time_ms",)).write.parquet(path)
     rows = spark.read.parquet(path)
     bounds = rows.agg(F.min("trade_time_ms").alias("lo"), F.max("trade_time_ms").alias("hi")).first()
+    none = spark.createDataFrame([], "refit_at timestamp, model_path string, train_rows bigint, "
+                                 "scored_rows bigint, hits bigint, hit_rate double")
     if bounds.lo is None:
-        raise ValueError("no labelled trades to train on")
-    first = bounds.lo + trailing_ms
-    first -= first % every_ms
-    reports = []
-    refit_at = first
+        return none
+    refit_at = bounds.lo + trailing_ms
+    refit_at -= refit_at % every_ms
+    reports = [none]
     while refit_at <= bounds.hi:
         t = F.col("trade_time_ms")
         train = rows.where((t >= refit_at - trailing_ms) & (t < refit_at))

@@ -27,16 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores before CPU-heavy per-row work.
-
-    A landed file written as one large row group scans as a single task, and
-    JSON parsing would then run on one core. When the scan yields fewer
-    partitions than the session's default parallelism, rows are dealt
-    round-robin over that many partitions; a scan of many files (the normal
-    case at scale) is returned unchanged, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def table_version(spark: SparkSession, folder: str, name: str) -> int:
+    """A number that changes when files of a landed table come, go or change."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(found)))

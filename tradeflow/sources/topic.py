@@ -10,6 +10,7 @@ order, and ``maxFilesPerTrigger`` bounds each micro-batch like
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.operators.trades import TOPIC_RECORD_SCHEMA
 
@@ -26,11 +27,24 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     """
     opts = dict(options or {})
     if fmt == "kafka":
-        return (spark.readStream.format("kafka").option("subscribe", source)
-                .options(**opts).load())
+        return from_broker(spark.readStream.format("kafka").option("subscribe", source)
+                           .options(**opts).load())
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(source)
 
 
+def from_broker(messages: DataFrame) -> DataFrame:
+    """The broker's message columns as topic records.
+
+    ``record_id`` is unique over all partitions: the partition stands above the
+    lower 48 bits, which hold the offset.
+    """
+    partition, offset = F.col("partition").cast("bigint"), F.col("offset").cast("bigint")
+    return messages.select(
+        (F.shiftleft(partition, 48) + offset).alias("record_id"),
+        F.col("partition").cast("int").alias("topic_partition"), offset.alias("record_offset"),
+        F.col("timestamp").alias("broker_time"), "value")
+
+
 def write_records(records: DataFrame, target: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> None:
     """Write unkeyed records (a ``value`` column) to a topic or a folder.

@@ -51,12 +51,12 @@ def _load(model_path: str | None) -> PipelineModel | None:
 
 def start_enrichment(records: DataFrame, target: str, checkpoint: str,
                      model_path: str | None = None, available_now: bool = False,
-                     fmt: str = "parquet") -> StreamingQuery:
+                     fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
     """Parse, enrich and score every topic record; append to the store at
-    ``target`` partitioned by ``trade_date``. Late records are kept under
+    ``target`` partitioned by ``trade_date``. ``options`` go to the sink. Late records are kept under
     their own date; nothing is dropped or de-duplicated."""
     rows = trades.enrich_records(records, _load(model_path))
-    writer = (rows.writeStream.format(fmt).outputMode("append")
+    writer = (rows.writeStream.format(fmt).options(**(options or {})).outputMode("append")
               .option("checkpointLocation", _require(checkpoint)).partitionBy("trade_date"))
     return _trigger(writer, available_now).start(target)
 
