@@ -163,7 +163,7 @@ def judge_quality(docs: DataFrame, model_file: str) -> DataFrame:
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     measured = materialize(rows.mapInArrow(run, schema).withColumn("base_failed", failed))
-    scatter = 1 + F.sqrt(SCATTER_WORDS / F.col("n_words"))
+    scatter = 1 + F.sqrt(SCATTER_WORDS / F.greatest("n_words", F.lit(1)))
     inside = F.lit(True)
     for name in MEASURES:
         reach = F.col(f"{name}_reach") * scatter
