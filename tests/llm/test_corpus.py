@@ -176,7 +176,7 @@ def test_quality_counts_and_verdicts(spark):
     rng = random.Random(4)
     good = {i: sentence(rng, rng.randint(60, 300)) for i in range(80)}
     junk = {100: " ".join(w + "%%%" for w in good[3].split()), 101: "same three words " * 40, 102: "few words",
-            103: None, 104: "", 105: "\n".join(good[5].split()[:60] + ["dup line #", "dup line #"])}
+            103: None, 104: "", 105: " ".join(good[5].split()[:60]) + "\ndup line #\ndup line #"}
     docs = spark.createDataFrame([(i, t, "xx") for i, t in (good | junk).items()], "doc_id bigint, text string, lang string")
     found = {r.doc_id: r for r in fertility.judge_quality(docs, PIECES).collect()}
     assert all(found[i].kept for i in good)

@@ -47,6 +47,15 @@ class PieceEncoder:
         self._encode_many = encode_many
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces. A comma or full stop after a letter or digit is a
+        word of its own, so such a piece is known once the rest of it is."""
+        ended = [p for p in new if p[-1] in ",." and p[-2:-1].isalnum()]
+        plain = list(new.difference(ended).union(p[:-1] for p in ended).difference(self._known))
+        comma, stop, *found = self._encode_many([",", ".", *map(restore, plain)])
+        self._known.update(zip(plain, found))
+        self._known.update((p, self._known[p[:-1]] + (comma if p[-1] == "," else stop)) for p in ended)
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The packed ids of each text, in order; a null text counts as empty."""
         for at in range(0, len(texts), TEXTS_AT_ONCE):
@@ -54,7 +63,6 @@ class PieceEncoder:
             if len(self._known) > MEMORY_PIECES:
                 # Frequent pieces came early, so the older half stays.
                 self._known = dict(islice(self._known.items(), MEMORY_PIECES // 2))
-            new = list(set(chain.from_iterable(cuts)).difference(self._known))
-            self._known.update(zip(new, self._encode_many([restore(p) for p in new])))
+            self._learn(set(chain.from_iterable(cuts)).difference(self._known))
             for pieces in cuts:
                 yield b"".join(map(self._known.__getitem__, pieces))
