@@ -42,7 +42,7 @@ def test_label_windows_are_partitioned(spark, sf001):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         for line in plan.splitlines():
             if "Window [" in line and "lead(" in line:
-                assert "_b" in line.split("windowspecdefinition")[1]
+                assert "_span" in line.split("windowspecdefinition")[1]
 
 
 def test_time_range_prunes_date_partitions(spark, sf001, tmp_path):

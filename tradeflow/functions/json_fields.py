@@ -25,15 +25,21 @@ END_KEY = "__end_of_document"
 
 
 def parse_variant(text: Column) -> Column:
-    """JSON text -> variant; NULL for NULL, empty, cut-short or non-JSON text.
+    """JSON text -> an envelope variant that ``document_of`` opens.
 
     Spark's parser stops at the end of the first value and ignores what
     follows. So the text is parsed as a field with another one after it: with
-    anything behind the value, the second field can't be read.
+    anything behind the value, the second field can't be read. Put the envelope
+    in a column of its own, so that the text is parsed once.
     """
-    parsed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END_KEY}":0}}')))
-    ended = F.try_variant_get(parsed, f"$.{END_KEY}", "int") == 0
-    return F.when(ended, F.variant_get(parsed, "$.value", "variant"))
+    return F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END_KEY}":0}}')))
+
+
+def document_of(envelope: Column) -> Column:
+    """The document in an envelope of ``parse_variant``; NULL for NULL, empty,
+    cut-short or non-JSON text and for text with anything after its value."""
+    ended = F.try_variant_get(envelope, f"$.{END_KEY}", "int") == 0
+    return F.when(ended, F.variant_get(envelope, "$.value", "variant"))
 
 
 def json_kind(doc: Column, key: str | None = None) -> Column:

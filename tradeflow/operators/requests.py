@@ -27,7 +27,8 @@ def _finite_value(doc: Column, key: str) -> Column:
 
 def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Requests -> ``request_id, price, quantity, is_buy, valid``."""
-    docs = requests.select("request_id", jf.parse_variant(F.col(body_col)).alias("_doc"))
+    docs = requests.select("request_id", jf.parse_variant(F.col(body_col)).alias("_envelope"))
+    docs = docs.select("request_id", jf.document_of(F.col("_envelope")).alias("_doc"))
     doc = F.when(jf.is_object(F.col("_doc")), F.col("_doc"))
     values = docs.select("request_id", *[_finite_value(doc, k).alias(k) for k in FEATURES])
     valid = F.lit(True)

@@ -45,8 +45,8 @@ def parse_documents(records: DataFrame, keep: Sequence[str] = ("record_id",),
                     value_col: str = "value") -> DataFrame:
     """Records -> ``keep`` columns, ``_raw`` text and ``_doc`` variant."""
     raw = F.col(value_col).cast("string")
-    return records.select(*keep, raw.alias("_raw")).withColumn(
-        "_doc", jf.parse_variant(F.col("_raw")))
+    parsed = records.select(*keep, raw.alias("_raw"), jf.parse_variant(raw).alias("_envelope"))
+    return parsed.withColumn("_doc", jf.document_of(F.col("_envelope"))).drop("_envelope")
 
 
 def _typed_fields(docs: DataFrame, keep: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
