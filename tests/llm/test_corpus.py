@@ -61,6 +61,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_large_family_of_near_copies_loses_no_link(spark):
+    """Texts around one original, of which a part is linked only in steps or not at all."""
+    rng = random.Random(11)
+    base = sentence(rng, 150).split()
+    texts = {}
+    for i in range(400):
+        rate = rng.choice([0.01, 0.03, 0.05, 0.06, 0.08])
+        words = [rng.choice(WORDS) if rng.random() < rate else w for w in (texts[i - 1] if i % 7 == 1 else base)]
+        texts[i] = words
+    sets = {i: {tuple(w[at:at + 5]) for at in range(len(w) - 4)} for i, w in texts.items()}
+    want = components(list(texts), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    assert 20 < len(set(want.values())) < 380
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()} == want
+
+
 def edits(a: str, b: str) -> int:
     line = list(range(len(b) + 1))
     for i, x in enumerate(a):

@@ -16,10 +16,10 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.links import link_buckets
+from tradeflow.llm.set_links import link_sets
 from tradeflow.session import materialize
 
 WORDS_PER_SHINGLE = 5
@@ -94,40 +94,31 @@ def band_hashes(coordinates: np.ndarray) -> np.ndarray:
     return found.view(np.int64)
 
 
+def set_keys(sets: list[np.ndarray]) -> pa.Array:
+    """A 64-bit name for each set, made of the sums of two hashes."""
+    sums = [(s.sum(dtype=np.uint64), _mixed(s + np.uint64(1)).sum(dtype=np.uint64)) for s in sets]
+    sums = np.array(sums, np.uint64).reshape(-1, 2)
+    return pa.array(_mixed(_mixed(sums[:, 0]) + sums[:, 1]).view(np.int64))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, len(whole), 256):
             batch = whole.slice(start, 256)
             sets = shingle_sets(batch.column(1).to_pylist())
-            keys = [(int(s.sum()), int(_mixed(s + np.uint64(1)).sum())) if len(s) else (0, 0) for s in sets]
-            keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             bands = [band_hashes(signature(s)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys[:, 0]),
-                 pa.array(keys[:, 1]), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key1", "key2", "buckets"])
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), set_keys(sets),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "buckets"])
 
 
-def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, len(whole), 256):
-            batch = whole.slice(start, 256)
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "payload"])
-
-
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    found = []
-    for a, b in zip(left, right):
-        sizes = len(a) // 8, len(b) // 8
-        possible = 100 * min(sizes) >= SIMILARITY_PERCENT * max(sizes)
-        if possible:
-            both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-            both.sort(kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            possible = 100 * shared >= SIMILARITY_PERCENT * (sum(sizes) - shared)
-        found.append(possible)
-    return pd.Series(found, dtype=bool)
+            sets = shingle_sets(whole.slice(start, 256).column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [set_keys(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["key", "marks"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -142,20 +133,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = materialize(docs.mapInArrow(
-        _sketches, "doc_id bigint, n_shingles bigint, key1 bigint, key2 bigint, buckets array<bigint>"))
+        _sketches, "doc_id bigint, n_shingles bigint, key bigint, buckets array<bigint>"))
     # Equal sets are one row from here on, under their smallest id.
-    classes = materialize(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("key1", "key2")
+    classes = materialize(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("key")
                           .agg(F.min("doc_id").alias("id"), F.any_value("buckets").alias("buckets")))
 
     def load(ids: DataFrame) -> DataFrame:
         wanted = docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-        return wanted.mapInArrow(_packed_sets, "id bigint, payload binary")
+        return wanted.select("text").mapInArrow(_whole_sets, "key bigint, marks array<bigint>")
 
-    components = link_buckets(classes.select("id", "buckets"), load,
-                              F.pandas_udf(_similar, "boolean"))
-    roots = (classes.select("key1", "key2", "id").join(components, "id", "left")
-             .select("key1", "key2", F.coalesce("component", "id").alias("root")))
+    components = link_sets(classes, load, SIMILARITY_PERCENT)
+    roots = (classes.select("key", "id").join(components, "id", "left")
+             .select("key", F.coalesce("component", "id").alias("root")))
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id"))
-    return (sketches.drop("buckets").join(roots, ["key1", "key2"], "left")
+    return (sketches.drop("buckets").join(roots, "key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
