@@ -10,6 +10,10 @@ as wide as the edits allowed. Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ from tradeflow.session import materialize
 MAX_EDITS = 2
 #: Shorter lines are left alone: sentences of a few words recur in honest texts.
 LEAST_CHARS = 60
+#: Letters whose counts tell most different lines apart.
+LETTERS = ascii_lowercase
 
 
 def _segment_keys(line: Column, length: Column) -> Column:
@@ -44,6 +50,19 @@ def _segment_keys(line: Column, length: Column) -> Column:
     return F.array(*keys)
 
 
+def _letter_counts(line: Column) -> Column:
+    """How often each of the ``LETTERS`` stands in a line."""
+    return F.array(*(F.char_length(line) - F.char_length(F.replace(line, F.lit(letter), F.lit("")))
+                     for letter in LETTERS))
+
+
+def _counts_allow(a: Column, b: Column) -> Column:
+    """Whether letter counts leave two lines within ``MAX_EDITS``: an edit
+    changes one count by one, or, where it replaces a letter, two."""
+    apart = reduce(add, (F.abs(a[at] - b[at]) for at in range(len(LETTERS))))
+    return apart <= 2 * MAX_EDITS
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.where("doc_id is not null")
             .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
@@ -57,26 +76,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line is known by a 64-bit hash of its text.
     """
-    docs = docs.select("doc_id", "text")
-    lines = _lines(docs)
-    # Copies of a line are one row before its keys are dealt out.
-    keyed = (lines.select("id", _segment_keys(F.col("line"), F.char_length("line")).alias("buckets"))
-             .groupBy("id").agg(F.any_value("buckets").alias("buckets")))
+    lines = _lines(docs.select("doc_id", "text"))
+    # The only pass over all texts; what follows reads the columns it needs.
+    places = materialize(lines.select(
+        "id", "doc_id", "line_no", _segment_keys(F.col("line"), F.char_length("line")).alias("buckets")))
 
     def load(ids: DataFrame) -> DataFrame:
-        return (lines.join(ids, "id", "left_semi").groupBy("id")
-                .agg(F.any_value("line").alias("payload")))
+        return (lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("payload"))
+                .withColumn("traits", _letter_counts(F.col("payload"))))
 
-    near = link_buckets(keyed, load, lambda a, b: F.levenshtein(a, b, MAX_EDITS) >= 0)
-    places = lines.select("id", F.struct("doc_id", "line_no").alias("at"))
+    near = link_buckets(places.select("id", "buckets"), load,
+                        lambda a, b: F.levenshtein(a, b, MAX_EDITS) >= 0, _counts_allow)
     # Lines that occur once and have no near match are not looked at again.
-    often = (places.groupBy("id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-             .join(near, "id", "left").where("first != last or component is not null")
-             .withColumn("component", F.coalesce("component", "id")))
-    often = materialize(often.select("id", "component", "first"))
-    firsts = often.groupBy("component").agg(F.min("first").alias("first"))
-    groups = often.drop("first").join(firsts, "component").select("id", "first")
-    return (places.join(groups, "id").where("at != first")
+    often = materialize(places.groupBy("id").count().join(near, "id", "left")
+                        .where("count > 1 or component is not null")
+                        .select("id", F.coalesce("component", "id").alias("component")))
+    repeated = materialize(places.select("id", F.struct("doc_id", "line_no").alias("at")).join(often, "id")
+                           .select("component", "at"))
+    firsts = repeated.groupBy("component").agg(F.min("at").alias("first"))
+    return (repeated.join(firsts, "component").where("at != first")
             .select("at.doc_id", "at.line_no", F.col("first.doc_id").alias("first_doc_id"),
                     F.col("first.line_no").alias("first_line_no")))
 
@@ -91,8 +109,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     document: a line is never a repetition of itself in a repeated row.
     """
     docs = docs.drop("n_lines", "n_repeated")
-    repeated = (repeated_lines(docs).groupBy("doc_id")
-                .agg(F.collect_set("line_no").alias("_repeated")))
+    repeated = materialize(repeated_lines(docs).groupBy("doc_id")
+                           .agg(F.collect_set("line_no").alias("_repeated")))
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     shorter = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")

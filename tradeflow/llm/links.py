@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.session import materialize
@@ -45,27 +45,42 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(least.withColumnRenamed("least", "root")).distinct())
 
 
+def shared_buckets(members: DataFrame, name: str = "id") -> DataFrame:
+    """Explode ``buckets`` into ``bucket``, without buckets that hold one ``name`` only.
+
+    The list of shared buckets is written first: most buckets hold one row, so
+    it is often small enough for Spark to broadcast it instead of dealing out
+    all rows again.
+    """
+    others = [column for column in members.columns if column != "buckets"]
+    dealt = members.select(*others, F.explode(F.array_distinct("buckets")).alias("bucket"))
+    several = materialize(dealt.groupBy("bucket").agg(F.min(name).alias("low"), F.max(name).alias("high"))
+                          .where("low != high").select("bucket"))
+    return materialize(dealt.join(several, "bucket", "left_semi").distinct())
+
+
 def link_buckets(members: DataFrame, load: Callable[[DataFrame], DataFrame],
-                 linked: Callable[[Column, Column], Column]) -> DataFrame:
+                 linked: Callable[[Column, Column], Column],
+                 possible: Callable[[Column, Column], Column]) -> DataFrame:
     """Components of rows that share a bucket and pass a test in pairs.
 
-    ``members`` has ``id`` (bigint, no value twice) and ``buckets`` (array<bigint>).
-    ``load(ids)`` gives ``id`` and ``payload`` for a table of ids, and
-    ``linked(p, q)`` says whether two payloads are linked. Returns ``id`` and
+    ``members`` has ``id`` (bigint; equal ids have equal buckets) and ``buckets``
+    (array<bigint>). ``load(ids)`` gives ``id``, ``payload`` and ``traits``, a short
+    summary of the payload, for a table of ids. ``linked(p, q)`` says whether two
+    payloads are linked, and ``possible(p, q)`` is false only for the traits of
+    payloads that are not. Returns ``id`` and
     ``component`` (the smallest id reached) of every id that has a link.
 
     Comparing all pairs of a bucket would take the square of its size. Instead
     each bucket is first compared with one member. Pairs that are then in one
     component need no test of their own. Buckets that still hold several
     components are compared with another member, and in the end every row
-    outside a bucket's main component is compared with all rows of the others,
-    so no link between two components is missed.
+    outside a bucket's main component is compared with all rows of the others
+    whose traits leave a link possible, so none between two components is missed.
     """
-    bucket = Window.partitionBy("bucket")
-    rows = materialize(members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
-                       .withColumns({"low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
-                       .where("low != high").select("id", "bucket"))
-    payloads = materialize(load(rows.select("id").distinct()))
+    rows = shared_buckets(members)
+    loaded = materialize(load(rows.select("id").distinct()))
+    payloads, traits = loaded.select("id", "payload"), loaded.select("id", "traits")
     links = None
     components = None
 
@@ -92,11 +107,17 @@ def link_buckets(members: DataFrame, load: Callable[[DataFrame], DataFrame],
             pairs = (open_rows.join(hubs, "bucket").where("component != hub.component")
                      .select(F.col("hub.id").alias("a"), F.col("id").alias("b")))
         else:
+            open_rows = open_rows.join(traits, "id")
             sizes = open_rows.groupBy("bucket", "component").count()
             main = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("main"))
             outside = (open_rows.join(main, "bucket").where("component != main")
-                       .select("bucket", F.col("id").alias("a"), F.col("component").alias("own")))
-            pairs = open_rows.join(outside, "bucket").where("component != own").select("a", F.col("id").alias("b"))
+                       .select(F.col("bucket").alias("met"), F.col("id").alias("a"), "main",
+                               F.col("component").alias("own"), F.col("traits").alias("own_traits")))
+            # Two rows outside the main component meet twice; one time is enough.
+            once = (F.col("component") == F.col("main")) | (F.col("a") < F.col("id"))
+            pairs = open_rows.join(
+                outside, (F.col("bucket") == F.col("met")) & (F.col("component") != F.col("own")) & once
+                & possible(F.col("traits"), F.col("own_traits"))).select("a", F.col("id").alias("b"))
         found = materialize(confirm(pairs))
         links = found if links is None else links.unionByName(found)
         components = materialize(connected_components(links))

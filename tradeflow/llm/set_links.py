@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tradeflow.llm.links import connected_components
+from tradeflow.llm.links import connected_components, shared_buckets
 from tradeflow.session import materialize
 
 
@@ -45,10 +45,7 @@ def link_sets(members: DataFrame, load: Callable[[DataFrame], DataFrame], percen
     own as hub. Pairs of members that the hub leaves in different components
     are compared on their full sets unless the distances rule a link out.
     """
-    dealt = members.select("id", "key", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    several = (dealt.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-               .where("low != high"))
-    rows = materialize(dealt.join(several, "bucket", "left_semi"))
+    rows = shared_buckets(members.select("id", "key", "buckets"), "key")
     sets = materialize(load(rows.select("id").distinct()).dropDuplicates(["key"]))
     own = (sets.select("key", F.explode("marks").alias("mark")).groupBy("mark")
            .agg(F.min("key").alias("key"), F.count("*").alias("holders")).where("holders = 1")
