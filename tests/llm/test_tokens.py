@@ -31,11 +31,11 @@ def random_texts(n: int) -> list[str]:
 def test_both_encoders_equal_the_library(library):
     texts = [t or "" for t in TEXTS] + random_texts(3000)
     want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
-    tokeniser, encoder = bpe.load(FILE)
+    encoder, bytes_of = bpe.load_encoder(FILE), bpe.load_bytes(FILE)
     assert list(encoder.encode(texts)) == want
     assert list(token_files.library_encoder(FILE).encode(texts)) == want
     ids = np.random.default_rng(1).integers(0, 50257, (2000, 5))
-    assert [tokeniser.decode(row) for row in ids] == library.decode_batch(ids.tolist(), skip_special_tokens=False)
+    assert [bpe.decode(row, bytes_of) for row in ids] == library.decode_batch(ids.tolist(), skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("top", [1, 2, 300, 50257, 2**33, 2**60, 2**64 - 1])

@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tradeflow.llm.pieces import TEXTS_AT_ONCE, PieceEncoder
+from tradeflow.llm.pieces import TEXTS_AT_ONCE, PieceEncoder, in_use
 
 #: How a byte-level tokeniser splits a text into words before merging.
 WORDS = regex.compile(
@@ -39,21 +38,32 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(spec: dict) -> np.ndarray:
+    """The bytes of every token of a tokenizers JSON file, by id."""
+    letters = byte_letters()
+    vocabulary, special = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+    found = np.full(1 + max([*vocabulary.values(), *special.values()]), b"", object)
+    for token, number in vocabulary.items():
+        if letters.keys() >= set(token):
+            found[number] = bytes(map(letters.__getitem__, token))
+    for token, number in special.items():
+        found[number] = token.encode()
+    return found
+
+
+def decode(ids: np.ndarray, bytes_of: np.ndarray) -> str:
+    """The text of ids; bytes that are not UTF-8 become U+FFFD."""
+    return b"".join(bytes_of[ids]).decode("utf-8", "replace")
+
+
 class Bpe:
-    """Encodes words to token ids and decodes ids, from a tokenizers JSON file."""
+    """Encodes words to token ids by the rules of a tokenizers JSON file."""
 
     def __init__(self, spec: dict):
-        letters = byte_letters()
         vocabulary = spec["model"]["vocab"]
-        to_bytes = {token: bytes(map(letters.__getitem__, token))
-                    for token in vocabulary if letters.keys() >= set(token)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*vocabulary.values(), *self.special.values()])
-        self.bytes_of = np.full(size, b"", object)
-        for token, text in to_bytes.items():
-            self.bytes_of[vocabulary[token]] = text
-        for token, number in self.special.items():
-            self.bytes_of[number] = token.encode()
+        bytes_of = token_bytes(spec)
+        size = len(bytes_of)
         # The rule that makes each token, and the tokens it joins.
         self.rank = np.full(size, -1, np.int64)
         self.left = np.zeros(size, np.int64)
@@ -74,8 +84,8 @@ class Bpe:
         sound[made] = self._compatible(self.left[made], self.right[made], self.rank[made])
         for token in made[np.argsort(self.rank[made])]:
             sound[token] &= sound[self.left[token]] and sound[self.right[token]]
-        self._proposals = {text: vocabulary[token] for token, text in to_bytes.items()
-                           if token not in self.special and sound[vocabulary[token]]}
+        self._proposals = {bytes_of[number]: number for token, number in vocabulary.items()
+                           if bytes_of[number] and token not in self.special and sound[number]}
         self._letters = [self._proposals[bytes([b])] for b in range(256)]
         self._longest: dict[bytes, int] = {}
         for text in self._proposals:
@@ -178,21 +188,21 @@ class Bpe:
         for found in split:
             yield b"".join(map(packed.__getitem__, found))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(self.bytes_of[ids]).decode("utf-8", "replace")
+
+def load_bytes(tokenizer_file: str) -> np.ndarray:
+    """What decoding needs of a tokeniser file."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return token_bytes(json.load(file))
 
 
-@lru_cache(maxsize=2)
-def load(tokenizer_file: str) -> tuple[Bpe, PieceEncoder]:
-    """The tokeniser of a file, built once for each worker process."""
+def load_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder of a tokeniser file."""
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
     before = spec["pre_tokenizer"] or {}
     if spec["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"]:
         raise ValueError(f"{tokenizer_file} is not a plain byte-level tokeniser")
-    bpe = Bpe(spec)
-    return bpe, PieceEncoder(bpe.encode_many)
+    return PieceEncoder(Bpe(spec).encode_many)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text",
@@ -209,7 +219,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text",
         raise ValueError(f"no column {text}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load(tokenizer_file)[1]
+        encoder = in_use(load_encoder, tokenizer_file)
         for whole in batches:
             for at in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
@@ -230,13 +240,13 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     kept = [name for name in docs.columns if name != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(tokenizer_file)[0]
+        bytes_of = in_use(load_bytes, tokenizer_file)
         for batch in batches:
             column = batch.column(kept.index(ids))
             ends = column.offsets.to_numpy() - column.offsets[0].as_py()
             values = column.flatten().to_numpy(zero_copy_only=False)
             there = column.is_valid().to_pylist()
-            texts = [bpe.decode(values[a:b]) if ok else None
+            texts = [decode(values[a:b], bytes_of) if ok else None
                      for a, b, ok in zip(ends[:-1], ends[1:], there)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*kept, text])

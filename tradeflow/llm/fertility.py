@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.minhash import word_hashes
+from tradeflow.llm.pieces import in_use
 from tradeflow.session import materialize
 
 #: Fewer words, or a larger part of words in repeated phrases, fail at once.
@@ -64,11 +64,6 @@ class WordTokens:
         return self._known
 
 
-@lru_cache(maxsize=2)
-def _tokens_of(model_file: str) -> WordTokens:
-    return WordTokens(model_file)
-
-
 def repeated_words(split: list[list[bytes]]) -> np.ndarray:
     """For each text, its words that lie in a window of three words which the
     text has more than once, the first time included."""
@@ -146,7 +141,7 @@ def judge_quality(docs: DataFrame, model_file: str) -> DataFrame:
     every node.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens_of(model_file)
+        tokens = in_use(WordTokens, model_file)
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)

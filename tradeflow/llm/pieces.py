@@ -20,6 +20,20 @@ MEMORY_PIECES = 700_000
 #: Texts whose pieces are held at once.
 TEXTS_AT_ONCE = 256
 
+_LOADED: dict[tuple[Callable, str], object] = {}
+
+
+def in_use(load: Callable[[str], object], file: str) -> object:
+    """``load(file)``, kept by the worker process until it needs another one.
+
+    Workers outlive their stage, so the words that earlier tokenisers remember
+    would otherwise add up.
+    """
+    if (load, file) not in _LOADED:
+        _LOADED.clear()
+        _LOADED[load, file] = load(file)
+    return _LOADED[load, file]
+
 
 def cut(text: str) -> list[str]:
     """The pieces of ``text``, each without the space before it.

@@ -23,7 +23,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.pieces import PieceEncoder
+from tradeflow.llm.pieces import PieceEncoder, in_use
 
 #: Ids in a word and bits of each, by selector; selector 0 is the escape.
 COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -127,8 +126,7 @@ def unpack(packed: bytes) -> np.ndarray:
     return ids
 
 
-@lru_cache(maxsize=2)
-def library_encoder(tokenizer_file: str) -> PieceEncoder | None:
+def library_encoder(tokenizer_file: str) -> PieceEncoder:
     """An encoder of the tokenizers library for a byte-level BPE file.
 
     Texts may be encoded in pieces only where spaces start words and nothing
@@ -177,7 +175,7 @@ def library_encoder(tokenizer_file: str) -> PieceEncoder | None:
 def _packer(tokenizer_file: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = library_encoder(tokenizer_file)
+        encoder = in_use(library_encoder, tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         held: list[bytes] = []
         doc_ids: list[int | None] = []
