@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.timefmt import event_time
+from tradeflow.functions.timefmt import event_time, trade_date
+from tradeflow.operators.trades import write_store
+from tradeflow.session import materialize
 
 KEY = ("symbol", "trade_id")
 
@@ -63,16 +65,33 @@ def merge_records(spark: SparkSession, batch: DataFrame, target: str) -> None:
     key; a record already merged is skipped, so re-running a batch changes
     nothing and batches can arrive in any split or order. The current row
     per key is derived by :func:`upserted`.
+
+    The table is partitioned by trade date. A record has the same date every
+    time it comes, so a merge reads only the dates in its batch.
     """
-    new = keyed(batch).select(*LEDGER_COLUMNS).dropDuplicates(["record_id"])
+    new = (keyed(batch).select(*LEDGER_COLUMNS, trade_date(F.col("original_time")).alias("trade_date"))
+           .dropDuplicates(["record_id"]))
     try:
-        existing = spark.read.parquet(target).select("symbol", "trade_id", "record_id")
-        new = new.join(existing, on=["symbol", "trade_id", "record_id"], how="left_anti")
+        table = spark.read.parquet(target)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         # no table yet: this first merge creates it
-    new.write.mode("append").parquet(target)
+    else:
+        new = materialize(new)
+        new = new.join(merged_on_dates(table, new), on=["symbol", "trade_id", "record_id"], how="left_anti")
+    write_store(new, target)
+
+
+def merged_on_dates(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The keys and record ids of the upsert table on the trade dates of
+    ``batch``; only those partitions are read. The dates, one for each
+    partition that the batch touches, pass through the driver."""
+    dates = [row.trade_date for row in batch.select("trade_date").distinct().collect()]
+    wanted = F.col("trade_date").isin([date for date in dates if date is not None])
+    if None in dates:
+        wanted = wanted | F.col("trade_date").isNull()
+    return table.where(wanted).select("symbol", "trade_id", "record_id")
 
 
 def upserted(spark: SparkSession, target: str) -> DataFrame:

@@ -37,8 +37,8 @@ def next_price_labels(rows: DataFrame, by: str | None = None, id_col: str = "doc
     ``id_col``) by the next price, globally or within ``by``.
 
     Rows need a time and a finite price; with ``by`` a non-NULL key too.
-    Returns the rows that have a next trade, plus ``next_price`` and
-    ``target``. ``span_ms`` must be a multiple of ``chunk_ms``.
+    Returns the rows that have a next trade, plus ``next_price``,
+    ``next_time_ms`` and ``target``. ``span_ms`` must be a multiple of ``chunk_ms``.
     """
     kept = rows.where(F.col("trade_time_ms").isNotNull() & is_finite(F.col("price")))
     part = [by] if by else []
@@ -49,7 +49,8 @@ def next_price_labels(rows: DataFrame, by: str | None = None, id_col: str = "doc
     chunk = [*part, "_span", "_chunk"]
     # Same order as the window: time, trade id with NULL first, then id.
     key = F.struct(t, F.col("trade_id").isNotNull(), F.col("trade_id"), F.col(id_col))
-    firsts = materialize(kept.groupBy(*chunk).agg(F.min_by("price", key).alias("_first")))
+    trade = F.struct("price", "trade_time_ms")
+    firsts = materialize(kept.groupBy(*chunk).agg(F.min_by(trade, key).alias("_first")))
     # One row for each span of time, so this table follows the calendar.
     spans = firsts.groupBy(*part, "_span").agg(F.min_by("_first", "_chunk").alias("_first"))
     later = Window.partitionBy(*part).orderBy("_span")
@@ -60,11 +61,11 @@ def next_price_labels(rows: DataFrame, by: str | None = None, id_col: str = "doc
                .select(*chunk, F.coalesce("_next_chunk", "_next_span").alias("_next_outside")))
     inside = Window.partitionBy(*chunk).orderBy(
         t.asc(), F.col("trade_id").asc_nulls_first(), F.col(id_col).asc())
-    nxt = F.coalesce(F.lead("price").over(inside), F.col("_next_outside"))
-    return (kept.join(bridges, on=chunk).withColumn("next_price", nxt)
-            .where(F.col("next_price").isNotNull())
+    nxt = F.coalesce(F.lead(trade).over(inside), F.col("_next_outside"))
+    return (kept.join(bridges, on=chunk).withColumn("_next", nxt).where(F.col("_next").isNotNull())
+            .withColumns({"next_price": F.col("_next.price"), "next_time_ms": F.col("_next.trade_time_ms")})
             .withColumn("target", (F.col("next_price") > F.col("price")).cast("int"))
-            .drop("_span", "_chunk", "_next_outside"))
+            .drop("_span", "_chunk", "_next", "_next_outside"))
 
 
 def store_labels(store_rows: DataFrame, by: str | None = None, id_col: str = "doc_id") -> DataFrame:

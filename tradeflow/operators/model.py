@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json_fields import is_finite
@@ -99,8 +99,8 @@ def score(df: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save ``model`` to ``path``, replacing whatever is there."""
-    model.write().overwrite().save(path)
+    """Save ``model`` to ``path``, which must not exist yet."""
+    model.write().save(path)
     return path
 
 
@@ -109,6 +109,23 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def publish_model(spark: SparkSession, models_root: str, path: str, valid_from_ms: int) -> None:
+    """Make the model saved at ``path`` the current one of ``models_root`` from
+    ``valid_from_ms`` on. Earlier entries stay, so a past choice can be looked up."""
+    entry = spark.range(1).select(
+        F.lit(valid_from_ms).cast("bigint").alias("valid_from_ms"), F.lit(path).alias("model_path"))
+    entry.write.mode("append").parquet(f"{models_root.rstrip('/')}/published")
+
+
+def current_model_path(spark: SparkSession, models_root: str, at_ms: int | None = None) -> str | None:
+    """Where the current model of ``models_root`` is saved, or the one that was
+    current at ``at_ms``; None if there was none yet."""
+    entries = spark.read.parquet(f"{models_root.rstrip('/')}/published")
+    if at_ms is not None:
+        entries = entries.where(F.col("valid_from_ms") <= at_ms)
+    return entries.agg(F.max_by("model_path", "valid_from_ms")).first()[0]
+
+
 def holdout_metrics(pred: DataFrame, label: str = "target",
                     prediction: str = "prediction") -> DataFrame:
     """One row: ``test_rows, positives, majority_rate, accuracy, precision, recall``."""

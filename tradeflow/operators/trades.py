@@ -219,22 +219,25 @@ ENRICHED_COLUMNS = (
     "prediction", "trade_date")
 
 
-def enrich_records(records: DataFrame, model=None) -> DataFrame:
-    """Topic records -> enriched store rows (``ENRICHED_COLUMNS``).
+def enrich_records(records: DataFrame, model=None, keys: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """Topic records -> enriched store rows (``ENRICHED_COLUMNS``, with ``keys``
+    in place of ``record_id``).
 
     Stateless and one row per record, so it serves a backfill and a stream
     alike; with a model the forest scores rows in the same JVM stage.
     """
     from tradeflow.operators.model import score
 
-    parsed = parse_trades(records)
+    parsed = parse_trades(records, keys)
     enriched = score(with_buy_flag(with_trade_timestamp(parsed)), model)
-    return enriched.select(*ENRICHED_COLUMNS)
+    return enriched.select(*keys, *ENRICHED_COLUMNS[1:])
 
 
-def write_store(rows: DataFrame, target: str, files_per_date: int = 8) -> None:
+def write_store(rows: DataFrame, target: str, files_per_date: int = 8,
+                keys: tuple[str, ...] = ("record_id",)) -> None:
     """Append enriched rows to a store folder partitioned by ``trade_date``;
-    the first write creates it, and each write adds at most ``files_per_date`` files to a date. Rows without a time land in the NULL
+    the first write creates it, and each write adds at most ``files_per_date``
+    files to a date, dealt by ``keys``. Rows without a time land in the NULL
     partition."""
-    dealt = rows.repartition("trade_date", F.pmod(F.xxhash64("record_id"), F.lit(files_per_date)))
+    dealt = rows.repartition("trade_date", F.pmod(F.xxhash64(*keys), F.lit(files_per_date)))
     dealt.write.mode("append").partitionBy("trade_date").parquet(target)

@@ -50,6 +50,12 @@ def time_range_job(spark: SparkSession, tables_dir: str, start_ms: int | None =
     return time_range(read_table(spark, tables_dir, TRADE_STORE), start, end)
 
 
+def time_range_defaults_job(spark: SparkSession, tables_dir: str, start_ms: int | None = None,
+                            end_ms: int | None = None) -> DataFrame:
+    """Documents in a time range whose ends are open unless given."""
+    return time_range(read_table(spark, tables_dir, TRADE_STORE), start_ms, end_ms)
+
+
 def most_active_symbols_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel 4: the five most active symbols plus Other."""
     return panels.most_active_symbols(dashboard_rows(spark, tables_dir))
@@ -65,6 +71,12 @@ def price_by_symbol_over_time_job(spark: SparkSession, tables_dir: str) -> DataF
     return panels.price_by_symbol_over_time(dashboard_rows(spark, tables_dir))
 
 
+def price_by_symbol_over_time_auto_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel 1 with the automatic bucket width of the store's whole time span."""
+    width = date_histogram_auto_job(spark, tables_dir).first().width_ms
+    return panels.price_by_symbol_over_time(dashboard_rows(spark, tables_dir), width_ms=width)
+
+
 def price_by_side_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel 2: hourly median price per side."""
     return panels.price_by_side_over_time(dashboard_rows(spark, tables_dir))
@@ -154,7 +166,7 @@ def dashboard_refresh(spark: SparkSession, store_rows: DataFrame, target: str,
         if name in _TIMED:
             kwargs["width_ms"] = width_ms
         path = f"{target.rstrip('/')}/{name}"
-        panel(store_rows, **kwargs).write.mode("overwrite").parquet(path)
+        panel(store_rows, **kwargs).write.parquet(path)
         written.append((name, path))
     summaries = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(name).alias("panel"), F.lit(path).alias("path"), "rows")
@@ -307,6 +319,11 @@ SELECT doc_id, store_index, trade_id, price, quantity, symbol, side, is_block_tr
 FROM trade_store WHERE store_index GLOB 'trades-live*'
 """
 
+TIME_RANGE_DEFAULTS_SQL = f"""
+WITH {_ROWS}
+SELECT doc_id, symbol, price, make_timestamp(t * 1000) AS trade_time FROM rows WHERE t IS NOT NULL
+"""
+
 TIME_RANGE_SQL = f"""
 WITH {_ROWS}
 SELECT doc_id, symbol, price, make_timestamp(t * 1000) AS trade_time FROM rows

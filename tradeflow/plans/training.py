@@ -217,8 +217,7 @@ def export_history_json(spark: SparkSession, docs: DataFrame, path: str) -> Data
     """Write documents as JSON files and read them back with the declared
     schema. NaN is written as ``NaN`` and read back as NaN; NULL fields are
     omitted and read back as NULL; doubles keep every bit."""
-    docs.select(*[c.split(" ")[0] for c in STORE_SCHEMA.split(", ")]).write.mode(
-        "overwrite").json(path)
+    docs.select(*[c.split(" ")[0] for c in STORE_SCHEMA.split(", ")]).write.json(path)
     return spark.read.schema(STORE_SCHEMA).json(path)
 
 
@@ -236,9 +235,10 @@ def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_roo
     labelled trades, and score the following interval with each new model.
 
     Returns one row per refit: ``refit_at, model_path, train_rows,
-    scored_rows, hits, hit_rate``; none if the store is shorter than the range. The schedule (a handful of refit times over
-    the store's span) is the only driver-side loop; every fit and every score
-    is a distributed job. The labelled rows are written once to the
+    scored_rows, hits, hit_rate``; none if the store is shorter than the range.
+    Each model becomes the current one of ``models_root``. The schedule (a
+    handful of refit times over the store's span) is the only driver-side loop;
+    every fit and every score is a distributed job. The labelled rows are written once to the
     checkpoint folder so each refit reads a short lineage.
     """
     labelled = labels.store_labels(store_docs, by="symbol")
@@ -259,6 +259,7 @@ def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_roo
         nxt = rows.where((t >= refit_at) & (t < refit_at + every_ms))
         fitted = model.fit_direction_model(train, **forest)
         model_path = model.save_model(fitted, f"{models_root.rstrip('/')}/refit-{refit_at}")
+        model.publish_model(spark, models_root, model_path, refit_at)
         scored = model.score(nxt, model.load_model(model_path))
         reports.append(
             scored.agg(F.count(F.lit(1)).alias("scored_rows"),

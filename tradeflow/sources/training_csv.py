@@ -69,10 +69,10 @@ def training_csv_scan(lines: DataFrame) -> DataFrame:
 
 
 def write_training_csv(rows: DataFrame, path: str) -> str:
-    """Write ``price, quantity, is_buy, target`` as a CSV folder, one header
+    """Write ``price, quantity, is_buy, target`` as a new CSV folder, one header
     per file. Doubles are written in their shortest exact text, so reading
     them back gives the same bits."""
-    rows.select(*TRAINING_COLUMNS).write.mode("overwrite").option("header", True).csv(path)
+    rows.select(*TRAINING_COLUMNS).write.option("header", True).csv(path)
     return path
 
 
