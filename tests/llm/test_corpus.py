@@ -201,3 +201,11 @@ def test_quality_counts_and_verdicts(spark):
     assert (found[105].n_dup_lines, found[105].n_symbols, found[105].n_words) == (1, 2, 66)
     assert (found[102].word_chars, found[103].n_words) == (8, 0)
     assert fertility.judge_quality(docs.limit(0), PIECES).count() == 0
+
+
+def test_copies_of_one_text_leave_the_quality_bands_alone(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, rng.randint(60, 300)) for _ in range(80)]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts + texts[:1] * 400)],
+                                 "doc_id bigint, text string, lang string")
+    assert fertility.judge_quality(docs, PIECES).where("not kept").count() == 0

@@ -6,7 +6,7 @@ spelled-out bytes or the same tokens again and again. Each document is measured
 by letters and digits per token, share of byte tokens and evenness of its
 tokens (their entropy against that of as many different ones), and rejected
 where a measure lies outside the band of its language. The bands come from the
-quartiles of all documents of that language.
+quartiles of all different texts of that language, so copies have no weight.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ SCATTER_WORDS = 64
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "evenness")
+#: Ordinary texts of one language differ by this much, so no band reaches less
+#: far, however alike the texts are that it comes from.
+LEAST_REACH = {"chars_per_token": 0.15, "byte_share": 0.01, "evenness": 0.25}
 
 
 class WordTokens:
@@ -116,16 +119,18 @@ def measure_texts(texts: list[str | None], tokens: WordTokens) -> dict[str, list
 
 
 def bands(measured: DataFrame) -> DataFrame:
-    """The band of every measure for each ``lang``, from all its documents that
-    pass the plain rules: the quartiles ``<measure>_low`` and ``<measure>_high``
-    and ``<measure>_reach``, the distance allowed beyond them in a long text."""
-    quartiles = measured.where("not base_failed").groupBy("lang").agg(*(
+    """The band of every measure for each ``lang``, from all its different texts
+    that pass the plain rules: the quartiles ``<measure>_low`` and
+    ``<measure>_high`` and ``<measure>_reach``, the distance allowed beyond them
+    in a long text. Texts with the same ``text_hash`` count once."""
+    texts = measured.where("not base_failed").select("lang", "text_hash", *MEASURES).distinct()
+    quartiles = texts.groupBy("lang").agg(*(
         F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000).alias(name) for name in MEASURES))
 
     def ends(name: str) -> list[Column]:
         low, _, high = (F.col(name)[at] for at in range(3))
         return [low.alias(f"{name}_low"), high.alias(f"{name}_high"),
-                F.greatest(REACH * (high - low), F.lit(0.01)).alias(f"{name}_reach")]
+                F.greatest(REACH * (high - low), F.lit(LEAST_REACH[name])).alias(f"{name}_reach")]
 
     return quartiles.select("lang", *(end for name in MEASURES for end in ends(name)))
 
@@ -147,14 +152,15 @@ def judge_quality(docs: DataFrame, model_file: str) -> DataFrame:
                 batch = whole.slice(at, 256)
                 found = measure_texts(batch.column(2).to_pylist(), tokens)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1),
+                    [batch.column(0), batch.column(1), batch.column(3),
                      *(pa.array(found[name], pa.int64()) for name in COUNTS),
                      *(pa.array(found[name], pa.float64()) for name in MEASURES)],
-                    ["doc_id", "lang", *COUNTS, *MEASURES])
+                    ["doc_id", "lang", "text_hash", *COUNTS, *MEASURES])
 
-    schema = ", ".join(["doc_id bigint, lang string", *(f"{n} bigint" for n in COUNTS),
+    schema = ", ".join(["doc_id bigint, lang string, text_hash bigint", *(f"{n} bigint" for n in COUNTS),
                         *(f"{n} double" for n in MEASURES)])
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("lang").cast("string"), F.lit("")), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("lang").cast("string"), F.lit("")), "text",
+                       F.xxhash64("text"))
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     measured = materialize(rows.mapInArrow(run, schema).withColumn("base_failed", failed))
