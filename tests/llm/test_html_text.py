@@ -15,7 +15,13 @@ from tradeflow.llm.html_text import extract_text, render
     ("a<p hidden>b</p><span style='display: none'>c</span>d", "ad"),
     ("<pre> x\n   y</pre>", " x\n   y"), ("a<br>b <b>c", "a\nb c"), ("1 < 2 and <", "1 < 2 and <"),
     ("</div></p>text</table>", "text"), ("<div>" * 5000 + "deep", "deep"), (None, ""), ("", ""),
-    ("<table><tr><td>" + "x" * 1000 + "<td>b<tr><td>c<td>d</table>", "x" * 1000 + "  b\nc" + " " * 41 + "d")])
+    ("<table><tr><td>" + "x" * 1000 + "<td>b<tr><td>c<td>d</table>", "x" * 1000 + "  b\nc" + " " * 41 + "d"),
+    ("<table><colgroup><col><tr><td>a<td>b</table>", "a  b"), ("<table><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<table><form><tr><td>a</form><td>b</table>c", "a  b\n\nc"), ("<table><tr><form><td>a</table>", "a"),
+    ("<table>one <b>two</b><caption>cap<tr>three<td>a</td>four</table>", "one twothreefour\n\ncap\na"),
+    ("<table><b>x<tr><td>a<table><tr><td>in</table>b</table>", "x\n\na\n\nin\n\nb"),
+    ("<table><tr><td>a<tr><table><tr><td>b</table>", "a\n\nb"),
+    ("<table><tr><td><template><tr>no</template>a</table>", "a")])
 def test_render(page, text):
     assert render(page) == text
 

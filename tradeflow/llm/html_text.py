@@ -34,11 +34,13 @@ BLOCKS = SPACED | frozenset(
     "html body div article section nav aside header footer main address form li dt dd tr td th hr "
     "thead tbody tfoot caption figcaption details summary center menu".split())
 #: An opening tag ends the open elements of its set, up to the nearest border.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-        "th": {"td", "th"}, "thead": {"tr", "td", "th", "thead", "tbody", "tfoot"},
-        "tbody": {"tr", "td", "th", "thead", "tbody", "tfoot"},
-        "tfoot": {"tr", "td", "th", "thead", "tbody", "tfoot"}, "body": {"head"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "body": {"head"}}
 BORDERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}}
+#: The elements of a table that hold each of its parts, and those that hold nothing else.
+SECTIONS = frozenset("table thead tbody tfoot".split())
+HOLDERS = dict.fromkeys("caption colgroup thead tbody tfoot".split(), {"table"}) | {
+    "col": {"table", "colgroup"}, "tr": SECTIONS, "td": {"tr"}, "th": {"tr"}}
+FRAMES = SECTIONS | {"tr", "colgroup"}
 
 #: Deeper elements become children of the last one in reach, as in browsers.
 MOST_DEPTH = 150
@@ -62,7 +64,8 @@ class Element:
 
 def parse(page: str) -> Element:
     """The tree of a page. Stray closing tags are ignored, open elements end
-    with the page, and left-out closing tags are implied."""
+    with the page, and left-out tags are implied. What stands in a table outside
+    its cells goes before the table."""
     root = Element("html")
     path = [root]
 
@@ -74,10 +77,37 @@ def parse(page: str) -> Element:
                 del path[at:]
                 return
 
+    def open_table() -> int:
+        """The place of the innermost open table in ``path``, or 0."""
+        for at in range(len(path) - 1, 0, -1):
+            if path[at].tag in ("table", "template"):
+                return at if path[at].tag == "table" else 0
+        return 0
+
+    def back_to(holders: set[str]) -> bool:
+        """End what is open within the innermost of ``holders`` in the open table."""
+        table = open_table()
+        for at in range(len(path) - 1, table - 1, -1) if table else ():
+            if path[at].tag in holders:
+                del path[at + 1:]
+                return True
+        return False
+
+    def add(part: Element | str) -> None:
+        table = open_table() if path[-1].tag in FRAMES else 0
+        if table:
+            path[table - 1].parts.insert(-1, part)
+        else:
+            path[-1].parts.append(part)
+
     at = 0
     while at < len(page):
         token = TOKENS.search(page, at)
-        path[-1].parts.append(page[at:token.start() if token else len(page)])
+        text = page[at:token.start() if token else len(page)]
+        if text.strip(" \t\n\r\f"):
+            add(text)
+        else:
+            path[-1].parts.append(text)
         if not token:
             break
         at = token.end()
@@ -92,7 +122,19 @@ def parse(page: str) -> Element:
         for ended in ENDS.get(tag, ()):
             close({ended}, BORDERS.get(tag, {"table"}))
         element = Element(tag, token[3])
-        path[-1].parts.append(element)
+        if tag in HOLDERS:
+            if not back_to(HOLDERS[tag]) and tag in ("td", "th") and back_to(SECTIONS):
+                row = Element("tr")
+                path[-1].parts.append(row)
+                path.append(row)
+            path[-1].parts.append(element)
+        elif tag == "form" and path[-1].tag in FRAMES and open_table():
+            continue
+        else:
+            if tag == "table" and next((e.tag for e in reversed(path) if e.tag in HOLDERS or e.tag in (
+                    "table", "template")), "") in FRAMES:
+                close({"table"}, {"template"})
+            add(element)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
             if not end:
