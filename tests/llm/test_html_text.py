@@ -21,7 +21,9 @@ from tradeflow.llm.html_text import extract_text, render
     ("<table>one <b>two</b><caption>cap<tr>three<td>a</td>four</table>", "one twothreefour\n\ncap\na"),
     ("<table><b>x<tr><td>a<table><tr><td>in</table>b</table>", "x\n\na\n\nin\n\nb"),
     ("<table><tr><td>a<tr><table><tr><td>b</table>", "a\n\nb"),
-    ("<table><tr><td><template><tr>no</template>a</table>", "a")])
+    ("<table><tr><td><template><tr>no</template>a</table>", "a"),
+    ("<html><head><title>t</title><h1>Hello</h1><p>text", "Hello\n\ntext"),
+    ("<head>\n<meta a=b><style>p{}</style>\n text <b>on</b>", "text on")])
 def test_render(page, text):
     assert render(page) == text
 

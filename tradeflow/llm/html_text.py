@@ -28,6 +28,8 @@ UNSEEN = frozenset("head script style template noscript title textarea select da
                    "audio video canvas svg math".split())
 #: Content that runs to the closing tag whatever stands in it.
 RAW = frozenset("script style title textarea iframe noscript".split())
+#: What can stand in the head of a page; anything else ends it.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 #: Blocks with a blank line around them, and blocks that only start a line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
 BLOCKS = SPACED | frozenset(
@@ -105,6 +107,8 @@ def parse(page: str) -> Element:
         token = TOKENS.search(page, at)
         text = page[at:token.start() if token else len(page)]
         if text.strip(" \t\n\r\f"):
+            if path[-1].tag == "head":
+                path.pop()
             add(text)
         else:
             path[-1].parts.append(text)
@@ -117,6 +121,8 @@ def parse(page: str) -> Element:
         if token[1]:
             close({tag}, {"table"} if tag != "table" else set())
             continue
+        if path[-1].tag == "head" and tag not in IN_HEAD:
+            path.pop()
         if tag in BLOCKS:
             close({"p"}, {"td", "th", "table", "li", "div"})
         for ended in ENDS.get(tag, ()):
