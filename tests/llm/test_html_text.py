@@ -23,7 +23,9 @@ from tradeflow.llm.html_text import extract_text, render
     ("<table><tr><td>a<tr><table><tr><td>b</table>", "a\n\nb"),
     ("<table><tr><td><template><tr>no</template>a</table>", "a"),
     ("<html><head><title>t</title><h1>Hello</h1><p>text", "Hello\n\ntext"),
-    ("<head>\n<meta a=b><style>p{}</style>\n text <b>on</b>", "text on")])
+    ("<head>\n<meta a=b><style>p{}</style>\n text <b>on</b>", "text on"),
+    ("<p><img alt=Joe's>I don't know what <b>this</b> is", "I don't know what this is"),
+    ("<a title='a > b' href = \"x>y\" it's>link</a> isn't", "link isn't"), ("<a b=c?d='>it's</a>", "it's")])
 def test_render(page, text):
     assert render(page) == text
 
