@@ -98,12 +98,17 @@ def test_repeated_lines_equal_brute_force(spark):
                 copy[at:at + rng.randint(0, 1)] = rng.choice(["", "é", "x"])
             lines.append("".join(copy))
     rng.shuffle(lines)
-    lines += ["short", "short", ""]
+    lines += ["short", "short", "", *["a line of five words"] * 3, "a line of five word", "only four words here",
+              "only four words here", *["\u6bcf\u4e2a\u5b57\u7b97\u4e00\u4e2a\u8bcd"] * 2]
     docs = {i: "\n".join(lines[i::9]) for i in range(9)} | {20: None, 21: "", 22: lines[0] + "\n" + lines[0]}
     places = {(i, n): line for i, text in docs.items() if text is not None for n, line in enumerate(text.split("\n"))}
     long = sorted(p for p, line in places.items() if len(line) >= line_dedup.LEAST_CHARS)
     near = {(a, b) for a in long for b in long if edits(places[a], places[b]) <= line_dedup.MAX_EDITS}
-    first = components(long, lambda a, b: (a, b) in near)
+    exact = sorted(p for p, line in places.items() if len(line) < line_dedup.LEAST_CHARS and (
+        len(line.split()) >= 5 or "\u6bcf" in line))
+    near |= {(a, b) for a in exact for b in exact if places[a] == places[b]}
+    first = components(long + exact, lambda a, b: (a, b) in near)
+    assert sum(first[p] != p for p in exact) == 3
     table = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id bigint, text string, n_lines string")
     found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table).collect()}
     for i, text in docs.items():

@@ -5,7 +5,9 @@ segments of the shorter line: each edit can spoil one segment at most. So each
 line is indexed under its segments, and probes the index of every length it
 could match with the substrings that an alignment of that few edits allows.
 Lines that meet in the index are compared by edit distance, computed in a band
-as wide as the edits allowed. Everything runs as Spark SQL expressions.
+as wide as the edits allowed. Short lines, which so many edits can turn into
+others, only count as repeated when they are equal. Everything runs as Spark
+SQL expressions.
 """
 
 from __future__ import annotations
@@ -22,8 +24,14 @@ from tradeflow.session import materialize
 
 #: Edits (a character put in, left out or replaced) that leave a line the same.
 MAX_EDITS = 2
-#: Shorter lines are left alone: sentences of a few words recur in honest texts.
+#: Shorter lines repeat only lines equal to them: a few edits can change what
+#: a short line says.
 LEAST_CHARS = 60
+#: Shorter lines with fewer words are left alone: brackets, names and headings
+#: recur in honest texts.
+LEAST_WORDS = 5
+#: Scripts without spaces between words; each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 #: Letters whose counts tell most different lines apart.
 LETTERS = ascii_lowercase
 
@@ -64,9 +72,11 @@ def _counts_allow(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    words = rf"(?:(?:[{UNSPACED}]|[^\s{UNSPACED}]++)\s*+){{{LEAST_WORDS}}}"
     return (docs.where("doc_id is not null")
             .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-            .where(F.char_length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line")))
+            .where((F.char_length("line") >= LEAST_CHARS) | F.col("line").rlike(words))
+            .withColumn("id", F.xxhash64("line")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -78,8 +88,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs.select("doc_id", "text"))
     # The only pass over all texts; what follows reads the columns it needs.
-    places = materialize(lines.select(
-        "id", "doc_id", "line_no", _segment_keys(F.col("line"), F.char_length("line")).alias("buckets")))
+    length = F.char_length("line")
+    places = materialize(lines.select("id", "doc_id", "line_no", F.when(
+        length >= LEAST_CHARS, _segment_keys(F.col("line"), length)).alias("buckets")))
 
     def load(ids: DataFrame) -> DataFrame:
         return (lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("payload"))
@@ -104,8 +115,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All columns are kept; ``text`` loses the repeated lines, and
     ``n_lines`` and ``n_repeated`` (both bigint) are added or replaced. Lines
-    under ``LEAST_CHARS`` characters, null and empty texts and rows without
-    ``doc_id`` stay as they are. Rows that share a ``doc_id`` are taken for one
+    under ``LEAST_CHARS`` characters go only if they equal an earlier one and
+    have ``LEAST_WORDS`` words. Null and empty texts and rows without ``doc_id``
+    stay as they are. Rows that share a ``doc_id`` are taken for one
     document: a line is never a repetition of itself in a repeated row.
     """
     docs = docs.drop("n_lines", "n_repeated")
