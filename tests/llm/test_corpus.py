@@ -136,6 +136,18 @@ def test_top_k_equals_brute_force(spark):
     assert vector_topk.top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_repeated_vector_rows_count_once(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(0, 0.4, 8).tolist()) for i in range(40)]
+    once = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    # The second row of id 1 has another, larger vector.
+    again = spark.createDataFrame([*rows, *rows[:10] * 3, (1, [9.0] * 8)], once.schema)
+    want = sorted(vector_topk.top_k(once, once.where("vec_id < 3"), 5).collect())
+    assert len(want) == 15
+    assert sorted(vector_topk.top_k(once, again.where("vec_id < 3"), 5).collect()) == want
+    assert sorted(vector_topk.top_k(again, again.where("vec_id < 3"), 5).collect()) == want
+
+
 @pytest.mark.parametrize("rows", [0, 5, 1003])
 def test_shards_have_exact_sizes_and_slots(spark, rows):
     table = spark.range(rows).withColumn("shard", F.lit("clash"))

@@ -110,6 +110,16 @@ def _reaching(k: int) -> Callable:
     return run
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows with the same ``id``, the one with the smallest ``vector``. Only
+    repeated ids are looked for in all rows; the vectors of others stay in place."""
+    repeated = materialize(rows.groupBy("id").count().where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return rows
+    one = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.join(repeated, "id", "left_anti").unionByName(one)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
 
@@ -119,12 +129,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     candidates. Components count as whole multiples of 1 / ``SCALE``. Rows with
     a null id, a null or empty vector or a null, infinite or NaN component take
     no part, nor do vectors too long for 64-bit scores. Vectors of different
-    length are not compared. An empty table gives an empty result.
+    length are not compared. An id counts once in each table: of several usable
+    rows with one ``vec_id``, the smallest vector is taken, compared component
+    by component. An empty table gives an empty result.
     """
     def usable(rows: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return (rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
-                .select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector")))
+        return _one_per_id(rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
+                           .select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector")))
 
     blocks = materialize(usable(vectors).mapInArrow(_blocks([]), BLOCK_SCHEMA))
     asked = materialize(usable(queries))
