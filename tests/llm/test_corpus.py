@@ -189,12 +189,11 @@ def test_mix_meets_its_limit_and_reads_everything(spark):
 
 def test_url_rules_and_held_out_accuracy(spark):
     known = url_filter.labelled_urls(spark)
-    name = F.regexp_extract("url", r"([a-z]+-?[a-z]+)\.(com|org|net|info)", 1)
-    held_out = F.pmod(F.hash("url"), F.lit(5)) == 0
+    held_out = F.pmod(F.hash("name"), F.lit(5)) == 0  # no site is in both parts
     model = url_filter.train(known.where(~held_out))
-    judged = url_filter.judge_urls(known.where(held_out).withColumn("name", name), [], model)
-    right = judged.agg(F.avg(((F.col("verdict") == "block") == (F.col("label") == 1)).cast("int"))).first()[0]
-    assert right > 0.9
+    judged = url_filter.judge_urls(known.where(held_out), [], model)
+    right = judged.groupBy("label").agg(F.avg(((F.col("verdict") == "block") == (F.col("label") == 1)).cast("int")))
+    assert all(share > 0.9 for _, share in right.collect())
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/")]
     urls = {"http://A.Example.NET/en/1?q#f": ("a.example.net", "/en/1", "example.net/en/", "allow"),
             "http://example.net/de": ("example.net", "/de", "net/", "block"), "http://net?x": ("net", "", None, None),

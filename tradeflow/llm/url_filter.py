@@ -6,6 +6,8 @@ and path, fitted on a small table of labelled URLs.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -17,23 +19,56 @@ from pyspark.sql import functions as F
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 16
 
-#: Site names and sections for the built-in training table. All are invented
-#: examples of what a web corpus leaves out and of what it takes in.
-UNWANTED_NAMES = ("cheap-pills", "pills-shop", "spam-farm", "link-farm", "casino-bonus", "free-slots",
-                  "poker-cash", "adult-cams", "porn-tube", "xxx-video", "replica-watches", "payday-loans",
-                  "warez-crack", "keygen-serial", "buy-followers", "diet-miracle")
-WANTED_NAMES = ("news", "library", "cityhall", "gardening", "physics", "weather", "recipes", "museum",
-                "university", "history", "cycling", "opendata", "journal", "teachers", "astronomy", "theatre")
-HOST_FORMS = ("{}.com", "www.{}.org", "blog.{}.net", "m.{}.info")
+#: Words for the site names of the built-in training table. All names are
+#: invented examples of what a web corpus leaves out and of what it takes in.
+UNWANTED_WORDS = """
+    pills viagra cialis pharma meds casino slots poker roulette jackpot betting bets gambling blackjack bingo lotto
+    porn xxx sex adult nude cams escort milf erotic fetish hentai hookup spam linkfarm backlinks seo-boost clickbait
+    popunder ads adserver tracker replica fake-watches knockoff payday loans fast-cash quick-credit debt-relief forex
+    get-rich bitcoin-doubler airdrop warez crack keygen serials torrent nulled cheats hacks followers likes-4u
+    diet-miracle weightloss fatburner steroids testo prize winner giveaway freebie coupon-king phishing malware
+    toolbar""".split()
+WANTED_WORDS = """
+    news library city hall garden physics weather recipes museum university history cycling data journal teacher
+    astronomy theatre school college science nature river mountain forest ocean island village county council public
+    health clinic hospital doctor nurse travel train railway airport bridge harbour market bakery kitchen bread cheese
+    coffee tea wine farm field flower tree bird horse dog cat animal music piano guitar choir opera dance film photo
+    paint gallery design craft wood stone paper book novel poetry writer reader language grammar english deutsch
+    francais espanol world europe africa asia america north south west east street house home family kids parents
+    sport football tennis running chess puzzle game club society union church law justice court policy economy
+    finance bank insurance energy solar wind water climate earth space robot computer software code python linux
+    network mobile phone camera radio daily weekly times post herald tribune review magazine blog forum wiki archive
+    institute academy research project group team studio works shop store online web center guide today""".split()
+#: Common letter groups; names made of them say nothing, and most sites have such a name.
+LETTER_GROUPS = """
+    the and ing ion tion ent ati for her ter hat tha ere ate his con res ver all ons nce men ith ted ers pro wit are
+    ess not ive was ect rea com eve per int est sta cti ica ist ear ain one our iti rat ble ly sh er re on an in st
+    en at nd ti es or te of ed is it al ar th to nt ha se ou io le ve co me de hi ri ro ic ne ea ra ce""".split()
+#: Names of each class in the table.
+UNWANTED_NAMES = 2000
+WANTED_NAMES = 2000
+HOST_FORMS = ("{}.com", "www.{}.org", "blog.{}.net", "m.{}.info", "{}.example.com", "www.{}.example.org",
+              "m.{}.example.net")
 PATH_FORMS = ("/", "/en/{}", "/{}.html", "/fr/{}/", "/de/{}", "/es/{}")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table: ``url`` and ``label``, 1 for unwanted."""
-    rows = [(f"https://{form.format(name)}{path.format(17 * at + 100)}", label)
-            for label, names in ((1.0, UNWANTED_NAMES), (0.0, WANTED_NAMES))
-            for at, name in enumerate(names) for form in HOST_FORMS for path in PATH_FORMS]
-    return spark.createDataFrame(rows, "url string, label double")
+    """The built-in training table: ``url``, ``name`` of the site and ``label``,
+    1 for unwanted. Each name has two URLs; the table is the same every time."""
+    rng = random.Random(1)
+    names: dict[tuple[str, ...], float] = {}
+    while len(names) < UNWANTED_NAMES:
+        words = [rng.choice(UNWANTED_WORDS), rng.choice(rng.choice((UNWANTED_WORDS, WANTED_WORDS)))]
+        names[tuple(sorted(words))] = 1.0
+    while len(names) < UNWANTED_NAMES + WANTED_NAMES:
+        words = rng.choices(rng.choice((WANTED_WORDS, LETTER_GROUPS)), k=rng.randint(2, 3))
+        names.setdefault(tuple(sorted(words)), 0.0)
+    rows = []
+    for words, label in names.items():
+        name = rng.choice(("", "-")).join(rng.sample(words, len(words)))
+        rows += [(f"https://{rng.choice(HOST_FORMS).format(name)}{rng.choice(PATH_FORMS).format(rng.randrange(10_000))}",
+                  name, label) for _ in range(2)]
+    return spark.createDataFrame(rows, "url string, name string, label double")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
