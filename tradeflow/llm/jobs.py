@@ -1,6 +1,6 @@
 """Each operator applied to a folder of tables, as ``job(spark, folder)``.
 
-The folder holds ``documents``, ``pages`` and ``embeddings`` as
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as
 ``<name>.parquet``. Vocabulary files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names, which every node needs.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import (bpe, fertility, html_text, line_dedup, minhash, mixing, shard_shuffle,
-                           token_files, url_filter, vector_topk)
+                           text_classifier, token_files, url_filter, vector_topk)
 from tradeflow.session import scratch_path
 from tradeflow.sources.tables import read_table
 
@@ -97,3 +97,21 @@ def page_text_job(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks of a training run in which small sources are read up to twice."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), max_repeats=2.0)
+
+
+def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a classifier that learns from three
+    quarters of the labelled documents; ``held_out`` marks the other quarter.
+
+    Documents whose labels contradict one another teach nothing.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = (read_table(spark, folder, "labels").where(~held_out).groupBy("doc_id")
+              .agg(F.min("quality").alias("label"), F.max("quality").alias("_highest"))
+              .where("label = _highest").select("doc_id", "label"))
+    # The sample has a fixed size, so it can go to every node.
+    lessons = docs.join(F.broadcast(text_classifier.bounded_sample(labels, "doc_id")), "doc_id")
+    scored = text_classifier.score_texts(docs, text_classifier.train(lessons))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
