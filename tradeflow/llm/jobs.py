@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm import (bpe, fertility, html_text, line_dedup, minhash, mixing, shard_shuffle,
-                           text_classifier, token_files, url_filter, vector_topk)
+                           text_classifier, token_files, url_filter, vector_topk, whitening)
 from tradeflow.session import scratch_path
 from tradeflow.sources.tables import read_table
 
@@ -115,3 +115,8 @@ def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     scored = text_classifier.score_texts(docs, text_classifier.train(lessons))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest components of every embedding, whitened."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=4)
