@@ -28,18 +28,34 @@ def parse_variant(text: Column) -> Column:
     """JSON text -> an envelope variant that ``document_of`` opens.
 
     Spark's parser stops at the end of the first value and ignores what
-    follows. So the text is parsed as a field with another one after it: with
-    anything behind the value, the second field can't be read. Put the envelope
-    in a column of its own, so that the text is parsed once.
+    follows. So the text is parsed as the first element of an array with an end
+    mark behind it: with anything else in the text, the mark isn't the second
+    element. Put the envelope in a column of its own, so that the text is parsed once.
     """
-    return F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END_KEY}":0}}')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_KEY}"]')))
 
 
 def document_of(envelope: Column) -> Column:
     """The document in an envelope of ``parse_variant``; NULL for NULL, empty,
     cut-short or non-JSON text and for text with anything after its value."""
-    ended = F.try_variant_get(envelope, f"$.{END_KEY}", "int") == 0
-    return F.when(ended, F.variant_get(envelope, "$.value", "variant"))
+    ended = F.try_variant_get(envelope, "$[1]", "string") == END_KEY
+    return F.when(ended, F.variant_get(envelope, "$[0]", "variant"))
+
+
+def parse_struct(text: Column, fields: str) -> Column:
+    """JSON text -> an envelope that ``struct_of`` opens, with typed ``fields``.
+
+    The end mark is an object here, as all elements have one type.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":0}}]'))
+    return F.from_json(marked, f"array<struct<{fields}, {END_KEY}: int>>")
+
+
+def struct_of(envelope: Column) -> Column:
+    """The fields of the one JSON object in an envelope of ``parse_struct``; NULL
+    for any other text."""
+    ended = (F.size(envelope) == 2) & (F.get(envelope, F.lit(1))[END_KEY] == 0)
+    return F.when(ended, F.get(envelope, F.lit(0)))
 
 
 def json_kind(doc: Column, key: str | None = None) -> Column:

@@ -12,17 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.json_fields import parse_struct, struct_of
+
 #: The parts of a catalog reply the pipeline reads. Leaf values are declared
 #: as strings, so a value of any JSON type is kept as its text.
-CATALOG_SCHEMA = ("retCode bigint, result struct<list: array<struct<"
+CATALOG_SCHEMA = ("retCode: bigint, result: struct<list: array<struct<"
                   "symbol: string, quoteCoin: string, status: string, volume24h: string>>>")
 
 
+def _replies(replies: DataFrame, fields: str, body_col: str) -> DataFrame:
+    """``response_id, fetched_at`` and the parsed reply ``_r``; a body that isn't
+    one JSON object has none."""
+    parsed = replies.select("response_id", "fetched_at", parse_struct(F.col(body_col), fields).alias("_e"))
+    return parsed.select("response_id", "fetched_at", struct_of(F.col("_e")).alias("_r"))
+
+
 def instrument_catalog(replies: DataFrame, body_col: str = "body") -> DataFrame:
     """``response_id, fetched_at, pos, symbol, quote_coin, status, volume24h``."""
-    parsed = replies.select("response_id", "fetched_at",
-                            F.from_json(F.col(body_col), CATALOG_SCHEMA).alias("_r"))
-    ok = parsed.where(F.col("_r.retCode") == 0)
+    ok = _replies(replies, CATALOG_SCHEMA, body_col).where(F.col("_r.retCode") == 0)
     items = ok.select("response_id", "fetched_at",
                       F.posexplode(F.col("_r.result.list")).alias("pos", "_i"))
     return items.select(
@@ -33,9 +40,8 @@ def instrument_catalog(replies: DataFrame, body_col: str = "body") -> DataFrame:
 
 def successful_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
     """``response_id, fetched_at`` of replies whose ``retCode`` is 0."""
-    return (replies.select("response_id", "fetched_at",
-                           F.from_json(F.col(body_col), "retCode bigint").alias("_r"))
-            .where(F.col("_r.retCode") == 0).select("response_id", "fetched_at"))
+    return (_replies(replies, "retCode: bigint", body_col).where(F.col("_r.retCode") == 0)
+            .select("response_id", "fetched_at"))
 
 
 # Reference SQL (DuckDB) over the raw ``instrument_responses`` view.

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.json_fields import END_KEY
+from tradeflow.functions.json_fields import parse_struct, struct_of
 
 #: Frame envelope: the topic and the raw JSON text of each data element.
 FRAME_SCHEMA = "topic: string, data: array<string>"
@@ -22,13 +22,9 @@ FRAME_SCHEMA = "topic: string, data: array<string>"
 
 def parse_frames(frames: DataFrame, message_col: str = "message") -> DataFrame:
     """Frames -> ``frame_id, received_at, topic, _data`` (one parse per frame)."""
-    # The field after the message can be read only if nothing else follows it.
-    whole = F.concat(F.lit('{"frame":'), F.col(message_col), F.lit(f',"{END_KEY}":0}}'))
-    env = F.from_json(whole, f"frame struct<{FRAME_SCHEMA}>, {END_KEY} int")
-    alone = F.col(f"_f.{END_KEY}") == 0
-    parsed = frames.select("frame_id", "received_at", env.alias("_f")).select(
-        "frame_id", "received_at", F.when(alone, F.col("_f.frame.topic")).alias("topic"),
-        F.when(alone, F.col("_f.frame.data")).alias("_data"))
+    whole = frames.select("frame_id", "received_at", parse_struct(F.col(message_col), FRAME_SCHEMA).alias("_f"))
+    frame = struct_of(F.col("_f"))
+    parsed = whole.select("frame_id", "received_at", frame["topic"].alias("topic"), frame["data"].alias("_data"))
     # The metrics node keeps topic filters from being pushed into the scan
     # with the parse inlined, so each frame is parsed once.
     return parsed.observe(f"frame_parse_{uuid.uuid4().hex[:12]}",
