@@ -102,3 +102,17 @@ def test_retraining_on_a_short_store_gives_no_refits(spark, sf0001, tmp_path):
     docs = training.store_rows(spark, sf0001)
     found = training.continuous_retraining(spark, docs, str(tmp_path), trailing_ms=30 * 86_400_000)
     assert found.count() == 0
+
+
+def test_retraining_goes_on_after_a_gap(spark, tmp_path):
+    """Made-up trades on days 0 to 3 and, after a gap longer than the trailing range, on days 14 and 15."""
+    day = 86_400_000
+    docs = spark.createDataFrame(
+        [(f"{d}-{n}", "AUSDT", d * day + n * 1000, None, float(n % 3), 1.0, 1.0, str(n)) for d in (0, 1, 2, 3, 14, 15)
+         for n in range(30)], "doc_id string, symbol string, original_time long, timestamp string, price double, "
+                              "quantity double, is_buy double, trade_id string")
+    found = {row.refit_at.timetuple().tm_yday - 1: row for row in training.continuous_retraining(
+        spark, docs, str(tmp_path), num_trees=3).collect()}
+    assert sorted(found) == [2, 3, 14, 15]
+    assert found[14].train_rows == 0 and found[14].model_path == found[3].model_path and found[14].scored_rows == 30
+    assert found[15].train_rows == 30 and found[15].model_path != found[3].model_path

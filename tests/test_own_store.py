@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
-from tradeflow.operators import delivery, model
+from tradeflow.operators import delivery, model, trades
 from tradeflow.plans import collector, dashboard, monitor, own_store, training
 
 CASES = [
@@ -74,8 +74,30 @@ def test_a_merge_reads_only_the_dates_of_its_batch(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*trade_date", plan)
 
 
-def test_saving_never_replaces_a_model(spark, sf0001, tmp_path):
-    fitted = training.fitted_store_model(spark, sf0001)
-    path = model.save_model(fitted, str(tmp_path / "model"))
-    with pytest.raises(Exception, match="exists"):
-        model.save_model(fitted, path)
+def test_a_later_save_takes_the_place_of_a_model(spark, tmp_path):
+    def fitted(target: int):
+        rows = [(float(at), 1.0, 1.0, target) for at in range(20)]
+        return model.fit_direction_model(
+            spark.createDataFrame(rows, "price double, quantity double, is_buy double, target int"), num_trees=2)
+
+    path, rows = str(tmp_path / "model"), spark.createDataFrame([(5.0, 1.0, 1.0)], "price double, quantity double, is_buy double")
+    first = model.load_model(model.save_model(fitted(1), path))
+    second = model.load_model(model.save_model(fitted(0), path))
+    # Whoever loaded the first model can go on using it.
+    assert [model.score(rows, m).first().prediction for m in (first, second)] == [1, 0]
+
+
+def test_a_dominant_date_is_written_by_many_tasks(spark, tmp_path):
+    """Made-up trades: nine of ten on one date, a few on each of twenty others."""
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.col("id").alias("record_id"), F.xxhash64("id").alias("price"),
+        F.expr("date_from_unix_date(if(id % 10 = 0, int(id / 10 % 20), 99))").alias("trade_date"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        trades.write_store(rows, str(tmp_path / "store"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "store").glob("trade_date=*")}
+    # A small date that Spark deals with the large one is split as well.
+    assert files.pop("trade_date=1970-04-10") >= 8 and sorted(files.values())[:15] == [1] * 15 and len(files) == 20
+    assert spark.read.parquet(str(tmp_path / "store")).count() == 200_000

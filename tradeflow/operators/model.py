@@ -12,6 +12,8 @@ zeros before the model sees them, because the assembler would reject them.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json_fields import is_finite
+from tradeflow.session import mark_complete, matching_paths
 
 FEATURES = ("price", "quantity", "is_buy")
 _INPUTS = tuple(f"_x_{name}" for name in FEATURES)
@@ -29,6 +32,10 @@ NUM_TREES = 100
 SEED = 42
 MAX_DEPTH = 8
 
+#: Training rows that one task holds, about 100 MB, and the fewest tasks.
+ROWS_PER_TASK = 2_000_000
+LEAST_TASKS = 32
+
 
 def forest_pipeline(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DEPTH,
                     max_bins: int = 32, feature_subset: str = "1",
@@ -65,17 +72,19 @@ def _with_inputs(df: DataFrame) -> DataFrame:
     return out
 
 
-def fit_direction_model(train: DataFrame, label: str = "target", partitions: int = 32,
+def fit_direction_model(train: DataFrame, label: str = "target", rows_per_task: int = ROWS_PER_TASK,
                         **forest) -> PipelineModel:
     """Fit the forest on rows with usable features and a label.
 
-    The forest samples rows by partition and place, so they are first put into
-    ``partitions`` by their values, in order: the same rows then give the same
-    model however they were stored.
+    The forest samples rows by partition and place, so they are first dealt by
+    their values and put in order: the same rows then give the same model however
+    they were stored. There is one partition for every ``rows_per_task`` rows, but
+    never fewer than ``LEAST_TASKS``.
     """
-    data = (_with_inputs(train.where(scorable() & F.col(label).isNotNull()))
-            .select(*_INPUTS, F.col(label).cast("double").alias("_label"))
-            .repartition(partitions, *_INPUTS).sortWithinPartitions(*_INPUTS, "_label"))
+    usable = (_with_inputs(train.where(scorable() & F.col(label).isNotNull()))
+              .select(*_INPUTS, F.col(label).cast("double").alias("_label")))
+    partitions = max(LEAST_TASKS, -(-usable.count() // rows_per_task))
+    data = usable.repartition(partitions, *_INPUTS).sortWithinPartitions(*_INPUTS, "_label")
     return forest_pipeline(**forest).fit(data)
 
 
@@ -99,14 +108,23 @@ def score(df: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save ``model`` to ``path``, which must not exist yet."""
-    model.write().save(path)
+    """Save ``model`` at ``path``, in place of any model saved there before.
+
+    Each save goes to a folder of its own under ``path`` and counts once it is
+    complete. Readers therefore always find a whole model, and one that uses the
+    earlier model can go on.
+    """
+    spark = SparkSession.active()
+    version = f"{path.rstrip('/')}/saved-{time.time_ns():020d}"
+    model.write().save(version)
+    mark_complete(spark, version)
     return path
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved model; a path without a model raises."""
-    return PipelineModel.load(path)
+    """Load the model last saved at ``path``; a path without a model raises."""
+    complete = matching_paths(SparkSession.active(), f"{path.rstrip('/')}/saved-*/_complete")
+    return PipelineModel.load(complete[-1].rpartition("/")[0] if complete else path)
 
 
 def publish_model(spark: SparkSession, models_root: str, path: str, valid_from_ms: int) -> None:

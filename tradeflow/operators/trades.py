@@ -233,11 +233,11 @@ def enrich_records(records: DataFrame, model=None, keys: tuple[str, ...] = ("rec
     return enriched.select(*keys, *ENRICHED_COLUMNS[1:])
 
 
-def write_store(rows: DataFrame, target: str, files_per_date: int = 8,
-                keys: tuple[str, ...] = ("record_id",)) -> None:
-    """Append enriched rows to a store folder partitioned by ``trade_date``;
-    the first write creates it, and each write adds at most ``files_per_date``
-    files to a date, dealt by ``keys``. Rows without a time land in the NULL
-    partition."""
-    dealt = rows.repartition("trade_date", F.pmod(F.xxhash64(*keys), F.lit(files_per_date)))
+def write_store(rows: DataFrame, target: str) -> None:
+    """Append enriched rows to a store folder partitioned by ``trade_date``; the
+    first write creates it. Spark deals the rows by date, splits dates that hold
+    more than ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` over more tasks
+    and joins small ones, so files are of like size however the dates are filled.
+    Rows without a time land in the NULL partition."""
+    dealt = rows.hint("rebalance", "trade_date")
     dealt.write.mode("append").partitionBy("trade_date").parquet(target)

@@ -37,7 +37,7 @@ def consolidate_stores(docs: DataFrame, target: str, rejects: str) -> DataFrame:
             .agg(F.min_by(F.struct(*(c for c in rows.columns if c not in ("symbol", "trade_id"))),
                           best_first).alias("_doc"), F.count(F.lit(1)).alias("copies"))
             .select("symbol", "trade_id", "_doc.*", "copies").withColumn("original_time", F.col("t")))
-    trades.write_store(trades.with_trade_timestamp(kept).select(*CONSOLIDATED_COLUMNS), target, keys=("doc_id",))
+    trades.write_store(trades.with_trade_timestamp(kept).select(*CONSOLIDATED_COLUMNS), target)
     return docs.sparkSession.read.parquet(target).select(*CONSOLIDATED_COLUMNS)
 
 
@@ -53,7 +53,7 @@ def feed_to_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ("frame_id", "pos")
     target = scratch_path(spark, "feed-store")
     published = publish_feed_trades_job(spark, tables_dir)
-    trades.write_store(trades.enrich_records(published, keys=keys), target, keys=keys)
+    trades.write_store(trades.enrich_records(published, keys=keys), target)
     store = spark.read.parquet(target).select(*keys, *trades.ENRICHED_COLUMNS[1:])
     panels.most_active_symbols(store).write.parquet(scratch_path(spark, "feed-panel"))
     return store
@@ -93,21 +93,20 @@ def daily_model_rollover(docs: DataFrame, models_root: str, **forest) -> DataFra
                                      trade_date(F.col("next_time_ms")).alias("known_on")))
     days = materialize(rows.select("doc_id", trade_date(F.col("trade_time_ms")).alias("trade_date"),
                                    "price", "quantity", "is_buy").where("trade_date is not null"))
-    scored = days.limit(0).select("doc_id", "trade_date", F.lit(0).cast("bigint").alias("training_rows"),
-                                  F.lit(False).alias("scored"), F.lit(0).alias("prediction"))
+    path = scratch_path(spark, "daily-scores")
     for day, start_ms in days.select("trade_date", (F.unix_date("trade_date").cast("bigint") * 86_400_000)
                                      .alias("start_ms")).distinct().orderBy("trade_date").collect():
         earlier = known.where(F.col("known_on") < F.lit(day))
         count, current = earlier.count(), None
         if count:
-            path = f"{models_root.rstrip('/')}/day-{day}"
-            model.save_model(model.fit_direction_model(earlier, **forest), path)
-            model.publish_model(spark, models_root, path, start_ms)
+            saved = model.save_model(model.fit_direction_model(earlier, **forest), f"{models_root.rstrip('/')}/day-{day}")
+            model.publish_model(spark, models_root, saved, start_ms)
             current = model.load_model(model.current_model_path(spark, models_root, start_ms))
         today = model.score(days.where(F.col("trade_date") == F.lit(day)), current)
-        scored = scored.unionByName(today.select(
-            "doc_id", "trade_date", F.lit(count).cast("bigint").alias("training_rows"), "scored", "prediction"))
-    return scored
+        today.select("doc_id", "trade_date", F.lit(count).cast("bigint").alias("training_rows"), "scored",
+                     "prediction").write.mode("append").parquet(path)
+    return spark.read.schema("doc_id string, trade_date date, training_rows bigint, scored boolean, "
+                             "prediction int").parquet(path)
 
 
 def daily_model_rollover_job(spark: SparkSession, tables_dir: str) -> DataFrame:

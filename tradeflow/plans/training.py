@@ -15,10 +15,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.timefmt import event_time
+from tradeflow.functions.timefmt import bucket_ms, event_time
 
 from tradeflow.operators import labels, model, split
-from tradeflow.session import scratch_path
+from tradeflow.session import materialize, scratch_path
 from tradeflow.sources import training_csv
 from tradeflow.sources.store import DEFAULT_PATTERN, store_union
 from tradeflow.sources.tables import TRADE_STORE, TRAINING_LINES, read_table, table_version
@@ -232,48 +232,38 @@ def continuous_retraining(spark: SparkSession, store_docs: DataFrame, models_roo
                           every_ms: int = 86_400_000, trailing_ms: int = 2 * 86_400_000,
                           **forest) -> DataFrame:
     """Refit the forest every ``every_ms`` on the trailing ``trailing_ms`` of
-    labelled trades, and score the following interval with each new model.
+    labelled trades, and score the following interval with the current model.
 
-    Returns one row per refit: ``refit_at, model_path, train_rows,
+    Returns one row per interval with trades: ``refit_at, model_path, train_rows,
     scored_rows, hits, hit_rate``; none if the store is shorter than the range.
-    Each model becomes the current one of ``models_root``. The schedule (a
-    handful of refit times over the store's span) is the only driver-side loop;
-    every fit and every score is a distributed job. The labelled rows are written once to the
-    checkpoint folder so each refit reads a short lineage.
+    Each model becomes the current one of ``models_root``. After a gap in the
+    store that leaves nothing to learn from, the last model goes on
+    (``train_rows`` is 0). The driver loops over the intervals; every fit and
+    every score is a job on the labelled rows, which are written once.
     """
     labelled = labels.store_labels(store_docs, by="symbol")
-    path = scratch_path(spark, "retraining-rows")
-    labels.training_set(labelled, keep=("trade_time_ms",)).write.parquet(path)
-    rows = spark.read.parquet(path)
-    bounds = rows.agg(F.min("trade_time_ms").alias("lo"), F.max("trade_time_ms").alias("hi")).first()
-    none = spark.createDataFrame([], "refit_at timestamp, model_path string, train_rows bigint, "
-                                 "scored_rows bigint, hits bigint, hit_rate double")
-    if bounds.lo is None:
-        return none
-    refit_at = bounds.lo + trailing_ms
-    refit_at -= refit_at % every_ms
-    reports = [none]
-    while refit_at <= bounds.hi:
-        t = F.col("trade_time_ms")
+    rows = materialize(labels.training_set(labelled, keep=("trade_time_ms",)))
+    t = F.col("trade_time_ms")
+    start = rows.agg(F.min(t)).first()[0]
+    reports, model_path = [], None
+    for (refit_at,) in rows.select(bucket_ms(t, every_ms).alias("_b")).distinct().orderBy("_b").collect():
+        if refit_at < start + trailing_ms - (start + trailing_ms) % every_ms:
+            continue
         train = rows.where((t >= refit_at - trailing_ms) & (t < refit_at))
-        nxt = rows.where((t >= refit_at) & (t < refit_at + every_ms))
-        fitted = model.fit_direction_model(train, **forest)
-        model_path = model.save_model(fitted, f"{models_root.rstrip('/')}/refit-{refit_at}")
-        model.publish_model(spark, models_root, model_path, refit_at)
-        scored = model.score(nxt, model.load_model(model_path))
-        reports.append(
-            scored.agg(F.count(F.lit(1)).alias("scored_rows"),
-                       F.sum((F.col("prediction") == F.col("target")).cast("bigint")).alias("hits"))
-            .select(F.timestamp_millis(F.lit(refit_at)).alias("refit_at"),
-                    F.lit(model_path).alias("model_path"),
-                    F.lit(train.count()).cast("bigint").alias("train_rows"),
-                    "scored_rows", F.coalesce("hits", F.lit(0)).alias("hits"),
-                    (F.col("hits") / F.col("scored_rows")).alias("hit_rate")))
-        refit_at += every_ms
-    out = reports[0]
-    for frame in reports[1:]:
-        out = out.unionByName(frame)
-    return out
+        train_rows = train.count()
+        if train_rows:
+            model_path = f"{models_root.rstrip('/')}/refit-{refit_at}"
+            model.save_model(model.fit_direction_model(train, **forest), model_path)
+            model.publish_model(spark, models_root, model_path, refit_at)
+        if model_path:
+            following = rows.where((t >= refit_at) & (t < refit_at + every_ms))
+            scored, hits = model.score(following, model.load_model(model_path)).agg(
+                F.count("*"), F.count_if(F.col("prediction") == F.col("target"))).first()
+            reports.append((refit_at, model_path, train_rows, scored, hits))
+    report = spark.createDataFrame(
+        reports, "refit_at bigint, model_path string, train_rows bigint, scored_rows bigint, hits bigint")
+    return (report.withColumn("refit_at", F.timestamp_millis("refit_at"))
+            .withColumn("hit_rate", F.col("hits") / F.col("scored_rows")))
 
 
 def continuous_retraining_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{path}/data"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches in any file system that
+    Spark reads, in name order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put an empty file ``_complete`` into a folder whose content is whole."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_complete")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the checkpoint folder and return it.
 

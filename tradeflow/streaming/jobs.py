@@ -51,11 +51,14 @@ def _load(model_path: str | None) -> PipelineModel | None:
 
 def start_enrichment(records: DataFrame, target: str, checkpoint: str,
                      model_path: str | None = None, available_now: bool = False,
-                     fmt: str = "parquet", options: dict[str, str] | None = None) -> StreamingQuery:
+                     fmt: str = "parquet", options: dict[str, str] | None = None,
+                     keys: tuple[str, ...] = ("record_id",)) -> StreamingQuery:
     """Parse, enrich and score every topic record; append to the store at
-    ``target`` partitioned by ``trade_date``. ``options`` go to the sink. Late records are kept under
-    their own date; nothing is dropped or de-duplicated."""
-    rows = trades.enrich_records(records, _load(model_path))
+    ``target`` partitioned by ``trade_date``. ``options`` go to the sink, and
+    ``keys`` are the columns that name a record there. Late records are kept under
+    their own date; nothing is dropped or de-duplicated. Each micro-batch is dealt
+    by date before it is written, so that it adds few files."""
+    rows = trades.enrich_records(records, _load(model_path), keys).hint("rebalance", "trade_date")
     writer = (rows.writeStream.format(fmt).options(**(options or {})).outputMode("append")
               .option("checkpointLocation", _require(checkpoint)).partitionBy("trade_date"))
     return _trigger(writer, available_now).start(target)
