@@ -13,6 +13,7 @@ zeros before the model sees them, because the assembler would reject them.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -24,7 +25,6 @@ from tradeflow.functions.json_fields import is_finite
 from tradeflow.session import mark_complete, matching_paths
 
 FEATURES = ("price", "quantity", "is_buy")
-_INPUTS = tuple(f"_x_{name}" for name in FEATURES)
 _OUTPUTS = ("_features", "_raw_prediction", "_probability", "_prediction", "_label")
 
 #: Forest settings: 100 trees, seed 42, one feature tried per split.
@@ -37,16 +37,20 @@ ROWS_PER_TASK = 2_000_000
 LEAST_TASKS = 32
 
 
-def forest_pipeline(num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DEPTH,
+def _input(feature: str) -> str:
+    return f"_x_{feature}"
+
+
+def forest_pipeline(features: Sequence[str] = FEATURES, num_trees: int = NUM_TREES, seed: int = SEED, max_depth: int = MAX_DEPTH,
                     max_bins: int = 32, feature_subset: str = "1",
                     max_memory_mb: int = 1024) -> Pipeline:
-    """An unfitted pipeline: assemble the three features, grow the forest.
+    """An unfitted pipeline: assemble the features, grow the forest.
 
     ``max_memory_mb`` lets each pass over the data split more tree nodes at
     once (fewer passes); node ids are cached between passes instead of being
     recomputed by walking every tree for every row.
     """
-    assembler = VectorAssembler(inputCols=list(_INPUTS), outputCol="_features")
+    assembler = VectorAssembler(inputCols=[_input(name) for name in features], outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction",
         rawPredictionCol="_raw_prediction", probabilityCol="_probability",
@@ -63,35 +67,35 @@ def scorable(price: Column | None = None, quantity: Column | None = None) -> Col
     return is_finite(price) & is_finite(quantity)
 
 
-def _with_inputs(df: DataFrame) -> DataFrame:
+def _with_inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     ok = scorable()
-    out = df
-    for name, col in zip(FEATURES, _INPUTS):
-        value = F.col(name).cast("double")
-        out = out.withColumn(col, F.when(ok & value.isNotNull(), value).otherwise(F.lit(0.0)))
-    return out
+    values = {_input(name): F.col(name).cast("double") for name in features}
+    return df.withColumns({name: F.when(ok & value.isNotNull(), value).otherwise(F.lit(0.0))
+                           for name, value in values.items()})
 
 
 def fit_direction_model(train: DataFrame, label: str = "target", rows_per_task: int = ROWS_PER_TASK,
-                        **forest) -> PipelineModel:
-    """Fit the forest on rows with usable features and a label.
+                        features: Sequence[str] = FEATURES, **forest) -> PipelineModel:
+    """Fit the forest on rows with a usable price and quantity and a label.
 
     The forest samples rows by partition and place, so they are first dealt by
     their values and put in order: the same rows then give the same model however
     they were stored. There is one partition for every ``rows_per_task`` rows, but
     never fewer than ``LEAST_TASKS``.
     """
-    usable = (_with_inputs(train.where(scorable() & F.col(label).isNotNull()))
-              .select(*_INPUTS, F.col(label).cast("double").alias("_label")))
+    inputs = [_input(name) for name in features]
+    usable = (_with_inputs(train.where(scorable() & F.col(label).isNotNull()), features)
+              .select(*inputs, F.col(label).cast("double").alias("_label")))
     partitions = max(LEAST_TASKS, -(-usable.count() // rows_per_task))
-    data = usable.repartition(partitions, *_INPUTS).sortWithinPartitions(*_INPUTS, "_label")
-    return forest_pipeline(**forest).fit(data)
+    data = usable.repartition(partitions, *inputs).sortWithinPartitions(*inputs, "_label")
+    return forest_pipeline(features, **forest).fit(data)
 
 
 def score(df: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``scored`` and ``prediction`` (0/1, never NULL) to ``df``.
 
-    An existing ``prediction`` column is replaced. Without a model every row
+    The model's own features are taken from the columns of their names. An
+    existing ``prediction`` column is replaced. Without a model every row
     has ``scored = false`` and ``prediction = 0``.
     """
     base = df.drop("prediction") if "prediction" in df.columns else df
@@ -99,12 +103,13 @@ def score(df: DataFrame, model: PipelineModel | None) -> DataFrame:
         return (base.withColumn("scored", F.lit(False))
                 .withColumn("prediction", F.lit(0).cast("int")))
     ok = scorable()
-    scored = model.transform(_with_inputs(base.withColumn("scored", ok)))
+    inputs = model.stages[0].getInputCols()
+    features = [name.removeprefix(_input("")) for name in inputs]
+    scored = model.transform(_with_inputs(base.withColumn("scored", ok), features))
     out = scored.withColumn(
         "prediction", F.when(F.col("scored"), F.col("_prediction").cast("int"))
         .otherwise(F.lit(0)).cast("int"))
-    drop = [c for c in (*_INPUTS, *_OUTPUTS) if c in out.columns]
-    return out.drop(*drop)
+    return out.drop(*inputs, *_OUTPUTS)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

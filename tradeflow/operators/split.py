@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.timefmt import bucket_ms
+
 TEST, TRAIN = "test", "train"
 
 #: Hex digits of the hash prefix used to bucket rows (16^4 buckets per class).
@@ -53,3 +55,23 @@ def stratified_split(rows: DataFrame, id_col: str = "doc_id", label: str = "targ
     out = ranked.withColumn("split", F.when(F.col("_start") + F.col("_r") <= F.col("_k"),
                                             F.lit(TEST)).otherwise(F.lit(TRAIN)))
     return out.drop("_h", "_p", "_r", "_k", "_start")
+
+
+def first_of_latest(rows: DataFrame, share: float, time: str, row_id: str) -> tuple[int, object] | None:
+    """Time (epoch ms) and id of the first among the latest ``share`` of the rows,
+    ordered by both; None if there are none.
+
+    Rows are counted by hour, then by second within one hour and by millisecond
+    within one second, so nothing is sorted but the rows of a single instant.
+    """
+    left = int(share * rows.count() + 0.5)
+    if not left:
+        return None
+    for width in (3_600_000, 1_000, 1):
+        bucket = bucket_ms(F.col(time), width)
+        for start, count in rows.groupBy(bucket).count().orderBy(bucket.desc()).collect():
+            if left <= count:
+                break
+            left -= count
+        rows = rows.where(F.col(time).between(start, start + width - 1))
+    return start, rows.select(row_id).orderBy(F.desc(row_id)).limit(left).agg(F.min(row_id)).first()[0]

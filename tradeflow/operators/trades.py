@@ -219,6 +219,10 @@ ENRICHED_COLUMNS = (
     "prediction", "trade_date")
 
 
+#: What names a broker's message in a store, with the time it was accepted.
+MESSAGE_KEYS = ("topic_partition", "record_offset", "broker_time")
+
+
 def enrich_records(records: DataFrame, model=None, keys: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """Topic records -> enriched store rows (``ENRICHED_COLUMNS``, with ``keys``
     in place of ``record_id``).

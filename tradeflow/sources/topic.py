@@ -21,14 +21,16 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     """A streaming DataFrame of topic records.
 
     ``fmt="kafka"``: ``source`` is the topic name; pass
-    ``kafka.bootstrap.servers`` and ``startingOffsets`` in ``options``.
+    ``kafka.bootstrap.servers`` in ``options``. A first start takes the latest
+    offsets unless ``startingOffsets`` says otherwise; a restart goes on from its
+    checkpoint.
     Any file format: ``source`` is the folder of landed record files, read
     with the declared record schema.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         return from_broker(spark.readStream.format("kafka").option("subscribe", source)
-                           .options(**opts).load())
+                           .options(**{"startingOffsets": "latest", **opts}).load())
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(source)
 
 
