@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import trades
+from tradeflow.operators.rollups import median_rollups
 from tradeflow.plans.ingest import topic_records
 from tradeflow.session import scratch_path
 from tradeflow.sources.topic import from_broker, read_topic_stream
-from tradeflow.streaming.jobs import start_enrichment, start_live_buckets_watermark
+from tradeflow.streaming.jobs import (latest_rows, start_enrichment, start_live_buckets_watermark,
+                                      start_minute_summaries)
 
 STAGES = 3
 
@@ -123,6 +125,20 @@ def stream_live_buckets_watermark_fixed_job(spark: SparkSession, tables_dir: str
     return spark.read.schema("symbol string, bucket_start timestamp, trades bigint, median_price double").parquet(target)
 
 
+def median_rollups_job(spark: SparkSession, tables_dir: str, stages: int = STAGES) -> DataFrame:
+    """Median prices per symbol at four bucket widths, from minute summaries that
+    the topic stream brings up to date with each delivery."""
+    records = topic_records(spark, tables_dir)
+    landing = scratch_path(spark, "rollup-topic")
+    summaries = scratch_path(spark, "minute-summaries")
+    checkpoint = scratch_path(spark, "minute-summaries-checkpoint")
+    for k, part in enumerate(deliveries(records, stage_cuts(records, stages))):
+        part.write.parquet(f"{landing}/stage-{k:03d}")
+        start_minute_summaries(landed_topic(spark, landing), summaries, checkpoint,
+                               available_now=True).awaitTermination()
+    return median_rollups(latest_rows(spark, summaries, ["symbol", "minute_ms"]))
+
+
 # Reference SQL: the watermark of a day is the latest trade time of all earlier
 # days less ten minutes.
 STREAM_LIVE_BUCKETS_WATERMARK_FIXED_SQL = trades.PARSED_TRADES_SQL + """

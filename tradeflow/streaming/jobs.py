@@ -29,6 +29,7 @@ from tradeflow.functions.timefmt import event_time
 from tradeflow.operators import model as direction_model
 from tradeflow.operators import subscriptions, trades
 from tradeflow.operators.bars import live_buckets
+from tradeflow.operators.rollups import minute_summaries
 from tradeflow.operators.top_terms import OTHER
 
 
@@ -132,6 +133,16 @@ def start_live_buckets(records: DataFrame, target: str, checkpoint: str,
     return start_update_log(agg, target, checkpoint, available_now)
 
 
+def start_minute_summaries(records: DataFrame, target: str, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep one price summary per symbol and minute current, for ``median_rollups``.
+
+    A late record changes the summary of its own minute. Read the table back with
+    :func:`latest_rows` and the keys ``symbol, minute_ms``.
+    """
+    return start_update_log(minute_summaries(trades.parse_trades(records)), target, checkpoint, available_now)
+
+
 def start_live_buckets_watermark(records: DataFrame, target: str, checkpoint: str,
                                  width: str = "1 minute", watermark: str = "10 minutes",
                                  available_now: bool = False) -> StreamingQuery:
