@@ -17,9 +17,12 @@ from tradeflow.sources.topic import from_broker
 INF, NAN = float("inf"), float("nan")
 
 
-def test_median_equals_the_built_in_one(spark):
+@pytest.mark.parametrize("most_values", [medians.MOST_VALUES, 3])
+def test_median_equals_the_built_in_one(spark, monkeypatch, most_values):
+    monkeypatch.setattr(medians, "MOST_VALUES", most_values)
     groups = {"odd": [3.0, 1.0, 2.0], "even": [4.0, 1.0, 3.0, 2.0], "one": [7.0], "none": [None, NAN],
               "same": [5.0] * 500 + [6.0] * 499, "ends": [-INF, 1.0, INF, INF], "mixed": [None, 2.0, NAN, 4.0],
+              "below zero": [-1.0, -1.0001, -1e300, -5e-324, 0.0, -0.0], "close": [1 + i * 2.0 ** -52 for i in range(50)],
               "many": [float(i * 7919 % 30011) for i in range(30000)]}
     rows = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
     want = {r.g: r.m for r in rows.groupBy("g").agg(F.median(medians.clean_double("v")).alias("m")).collect()}
