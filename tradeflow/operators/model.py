@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json_fields import is_finite
-from tradeflow.session import mark_complete, matching_paths
+from tradeflow.session import mark_complete, matching_files
 
 FEATURES = ("price", "quantity", "is_buy")
 _OUTPUTS = ("_features", "_raw_prediction", "_probability", "_prediction", "_label")
@@ -128,7 +128,7 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     """Load the model last saved at ``path``; a path without a model raises."""
-    complete = matching_paths(SparkSession.active(), f"{path.rstrip('/')}/saved-*/_complete")
+    complete = list(matching_files(SparkSession.active(), f"{path.rstrip('/')}/saved-*/_complete"))
     return PipelineModel.load(complete[-1].rpartition("/")[0] if complete else path)
 
 

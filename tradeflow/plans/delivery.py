@@ -21,6 +21,7 @@ from tradeflow.session import scratch_path
 from tradeflow.sources.topic import from_broker, read_topic_stream
 from tradeflow.streaming.jobs import (latest_rows, start_enrichment, start_live_buckets_watermark,
                                       start_minute_summaries)
+from tradeflow.streaming.merged_store import merge_small_files, read_merged_store, start_merged_store
 
 STAGES = 3
 
@@ -139,6 +140,18 @@ def median_rollups_job(spark: SparkSession, tables_dir: str, stages: int = STAGE
     return median_rollups(latest_rows(spark, summaries, ["symbol", "minute_ms"]))
 
 
+def compact_stream_store_job(spark: SparkSession, tables_dir: str, stages: int = STAGES) -> DataFrame:
+    """The enriched store of a stream whose small files are merged after each delivery."""
+    records = topic_records(spark, tables_dir)
+    landing = scratch_path(spark, "merged-topic")
+    store = scratch_path(spark, "merged-store")
+    for k, part in enumerate(deliveries(records, stage_cuts(records, stages))):
+        part.write.parquet(f"{landing}/stage-{k:03d}")
+        start_merged_store(landed_topic(spark, landing), store, available_now=True).awaitTermination()
+        merge_small_files(spark, store)
+    return read_merged_store(spark, store)
+
+
 # Reference SQL: the watermark of a day is the latest trade time of all earlier
 # days less ten minutes.
 STREAM_LIVE_BUCKETS_WATERMARK_FIXED_SQL = trades.PARSED_TRADES_SQL + """
@@ -158,13 +171,16 @@ GROUP BY symbol, t - t % 60000
 HAVING t - t % 60000 + 60000 <= (SELECT max(t) - 600000 FROM usable)
 """
 
-# Reference SQL: one unscored row for each message.
-STREAM_ENRICH_KAFKA_SQL = trades.PARSED_TRADES_SQL + """
-SELECT m.topic_partition, m.record_offset, timezone('UTC', m.broker_time) AS broker_time, trade_id, original_time,
+_ENRICHED_SQL = """original_time,
        make_timestamp(original_time * 1000) AS event_time,
        strftime(make_timestamp((original_time // 1000) * 1000000), '%Y-%m-%dT%H:%M:%S') || '.000Z' AS "timestamp",
        price, quantity, symbol, side, is_block_trade, reduce_position_indicator,
        CASE WHEN side = 'Buy' THEN 1.0 ELSE 0.0 END::DOUBLE AS is_buy, false AS scored, 0 AS prediction,
-       CAST(make_timestamp(original_time * 1000) AS DATE) AS trade_date
+       CAST(make_timestamp(original_time * 1000) AS DATE) AS trade_date"""
+
+# Reference SQL: one unscored row for each message, or for each record.
+STREAM_ENRICH_KAFKA_SQL = trades.PARSED_TRADES_SQL + f"""
+SELECT m.topic_partition, m.record_offset, timezone('UTC', m.broker_time) AS broker_time, trade_id, {_ENRICHED_SQL}
 FROM parsed JOIN trade_records m USING (record_id)
 """
+COMPACT_STREAM_STORE_SQL = trades.PARSED_TRADES_SQL + f"SELECT record_id, trade_id, {_ENRICHED_SQL} FROM parsed"

@@ -72,12 +72,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{path}/data"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The files and folders that a glob pattern matches in any file system that
-    Spark reads, in name order."""
+    Spark reads, in name order, with their sizes in bytes."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    return dict(sorted((status.getPath().toString(), status.getLen()) for status in found or []))
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
