@@ -15,9 +15,10 @@ rows to relabel them. The broadcast side is bounded by ``n``, never by data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.timefmt import event_time
 from tradeflow.operators.medians import exact_medians
 from tradeflow.session import materialize
 
@@ -81,3 +82,24 @@ def top_terms_other(df: DataFrame, key: str = "symbol", n: int = 5,
         labelled = label_series(rows, key, top_keys(rows, key, n, metric, value_col), "term")
         out = with_metric(labelled, ["term", "is_other"], metric, value_col, "value")
     return out.select(F.col("term").cast("string"), "is_other", F.col("value").cast("double"))
+
+
+def trending_terms(rows: DataFrame, key: str, n: int, hours: int = 24) -> DataFrame:
+    """At every full hour, the ``n`` most frequent keys of the last ``hours`` hours.
+
+    Returns ``as_of, rank, <key>, rows, rows_before``, the last for the same number
+    of hours before those; equal counts rank by key. Rows need a time ``t`` (epoch
+    ms). They are counted once by hour, and each hour's count is then added to all
+    the hours for which it matters.
+    """
+    hour = F.floor(F.col("t") / 3_600_000)
+    hourly = (rows.where(F.col("t").isNotNull() & F.col(key).isNotNull())
+              .groupBy(key, hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_n")))
+    later = hourly.select(key, "_hour", "_n", F.explode(F.sequence(F.lit(1), F.lit(2 * hours))).alias("_age"))
+    recent = F.col("_age") <= hours
+    counted = later.groupBy(key, (F.col("_hour") + F.col("_age")).alias("_as_of")).agg(
+        F.coalesce(F.sum(F.when(recent, F.col("_n"))), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(~recent, F.col("_n"))), F.lit(0)).alias("rows_before"))
+    best = Window.partitionBy("_as_of").orderBy(F.desc("rows"), key)
+    return (counted.where("rows > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select(event_time(F.col("_as_of") * 3_600_000).alias("as_of"), "rank", key, "rows", "rows_before"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tradeflow.operators import panels
 from tradeflow.operators.histograms import (
     DEFAULT_WIDTH_MS, date_histogram_auto, date_histogram_filled, numeric_histogram)
-from tradeflow.operators.top_terms import top_terms_other
+from tradeflow.operators.term_summaries import hourly_summaries, top_terms_in_range
+from tradeflow.operators.top_terms import top_terms_other, trending_terms
 from tradeflow.session import materialize, scratch_path
 from tradeflow.sources.store import (
     DEFAULT_PATTERN, in_range, store_union, time_range, trade_time_ms, with_trade_time)
@@ -113,6 +114,20 @@ def top_terms_other_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_terms_other(rows, "symbol", 5, "count")
 
 
+def top_terms_in_range_job(spark: SparkSession, tables_dir: str, start_ms: int = 1_772_530_200_000,
+                           end_ms: int = 1_772_727_300_000) -> DataFrame:
+    """The five most active symbols of any time range from hourly summaries; by
+    default from 2026-03-03 09:30 to 2026-03-05 16:15 UTC."""
+    rows = with_trade_time(dashboard_rows(spark, tables_dir))
+    return top_terms_in_range(rows, materialize(hourly_summaries(rows, "symbol")), start_ms, end_ms)
+
+
+def trending_symbols_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At every full hour, the five most traded symbols of the last day and the day before."""
+    trending = trending_terms(with_trade_time(dashboard_rows(spark, tables_dir)), "symbol", 5)
+    return trending.withColumnsRenamed({"rows": "trades", "rows_before": "trades_before"})
+
+
 def date_histogram_filled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly trades per symbol on the full grid."""
     rows = with_trade_time(dashboard_rows(spark, tables_dir))
@@ -329,3 +344,28 @@ WITH {_ROWS}
 SELECT doc_id, symbol, price, make_timestamp(t * 1000) AS trade_time FROM rows
 WHERE t >= 1772409600000 AND t < 1772712000000
 """
+
+TOP_TERMS_IN_RANGE_SQL = f"""
+WITH {_ROWS}, per AS (
+  SELECT symbol, count(*) AS n FROM rows
+  WHERE symbol IS NOT NULL AND t >= 1772530200000 AND t < 1772727300000 GROUP BY symbol
+), top AS (SELECT symbol FROM per ORDER BY n DESC, symbol LIMIT 5)
+SELECT CASE WHEN top.symbol IS NULL THEN 'Other' ELSE per.symbol END AS term, top.symbol IS NULL AS is_other,
+       sum(n)::DOUBLE AS value
+FROM per LEFT JOIN top ON per.symbol = top.symbol GROUP BY ALL
+"""
+
+TRENDING_SYMBOLS_SQL = f"""
+WITH {_ROWS}, hourly AS (
+  SELECT symbol, t // 3600000 AS hour, count(*) AS n FROM rows WHERE t IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL
+), ends AS (SELECT DISTINCT hour + k AS as_of FROM hourly, range(1, 25) r(k)),
+counted AS (
+  SELECT as_of, symbol, sum(CASE WHEN hour >= as_of - 24 THEN n ELSE 0 END)::BIGINT AS trades,
+         sum(CASE WHEN hour < as_of - 24 THEN n ELSE 0 END)::BIGINT AS trades_before
+  FROM ends JOIN hourly ON hour >= as_of - 48 AND hour < as_of GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY trades DESC, symbol) AS rank FROM counted WHERE trades > 0
+)
+SELECT make_timestamp(as_of * 3600000000) AS as_of, CAST(rank AS INTEGER) AS rank, symbol, trades, trades_before
+FROM ranked WHERE rank <= 5
+"""
