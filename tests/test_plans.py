@@ -54,3 +54,8 @@ def test_time_range_prunes_date_partitions(spark, sf001, tmp_path):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_date" in plan
     assert out.count() > 0
+
+
+def test_csv_headers_are_broadcast(spark, sf001):
+    plan = training.training_csv_scan_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

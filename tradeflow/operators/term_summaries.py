@@ -44,14 +44,14 @@ def top_terms_in_range(rows: DataFrame, summaries: DataFrame, start_ms: int, end
     hours = summaries.where((F.col("hour_ms") >= first) & (F.col("hour_ms") < last))
     ends = hourly_summaries(inside.where((t < first) | (t >= last)), key)
     # One group, but none for an empty range, which has no sketch to merge.
-    merged = hours.unionByName(ends).groupBy(F.lit(0)).agg(
+    merged = hours.unionByName(ends).groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(terms, {TRACKED}), {TRACKED})").alias("terms")).first()
     if merged is None:
         return rows.sparkSession.createDataFrame([], "term string, is_other boolean, value double")
     lost = LOST * merged.rows
     estimates = sorted((item["count"] for item in merged.terms), reverse=True)
-    least = estimates[min(n, len(estimates)) - 1] - lost
+    least = estimates[n - 1] - lost if len(estimates) >= n else 0
     leaders = [item["item"] for item in merged.terms if item["count"] >= least]
 
     def top(counted: DataFrame) -> list:

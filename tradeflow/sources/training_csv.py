@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json_fields import DECIMAL_TEXT
+from tradeflow.session import materialize
 
 TRAINING_COLUMNS = ("price", "quantity", "is_buy", "target")
 
@@ -57,11 +58,13 @@ def training_csv_scan(lines: DataFrame) -> DataFrame:
 
     A trailing carriage return is removed from every line; blank lines and
     repeats of the header are skipped. Each file's header (its line 0) is
-    joined back onto its lines by file name.
+    joined back onto its lines by file name. The headers, one row for each file,
+    are written first, so that Spark knows their size and broadcasts them unless
+    there are too many; the lines then stay where they are.
     """
     clean = lines.withColumn("_line", F.regexp_replace("line", "\r$", ""))
-    headers = (clean.where(F.col("line_no") == 0)
-               .select("file_name", F.col("_line").alias("_header")))
+    headers = materialize(clean.where(F.col("line_no") == 0)
+                          .select("file_name", F.col("_line").alias("_header")))
     data = (clean.where((F.col("line_no") != 0) & (F.trim("_line") != ""))
             .join(headers, on="file_name", how="inner")
             .where(F.col("_line") != F.col("_header")))
@@ -93,8 +96,7 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
         F.input_file_name().alias("file_name"),
         F.regexp_replace("value", "\r$", "").alias("_line"))
     is_header = F.forall(F.split("_line", ","), lambda x: x.isin(*HEADER_NAMES))
-    headers = (lines.where(is_header).groupBy("file_name")
-               .agg(F.max("_line").alias("_header")))
+    headers = materialize(lines.where(is_header).groupBy("file_name").agg(F.max("_line").alias("_header")))
     data = (lines.where(~is_header & (F.trim("_line") != ""))
             .join(headers, on="file_name", how="inner"))
     return _bind_by_header(data, ())
