@@ -10,22 +10,26 @@ from __future__ import annotations
 
 import html
 import re
+import sys
+from textwrap import wrap
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Comments, declarations and tags. A tag that never ends takes the rest of the
+#: page, as in browsers, so no part of a page is searched twice.
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+)?+)*+)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+)?+)*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*))?")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 #: Tags without content, and tags whose content is never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title textarea select datalist iframe object "
-                   "audio video canvas svg math".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas "
+                   "desc metadata defs annotation annotation-xml".split())
 #: Content that runs to the closing tag whatever stands in it.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: What can stand in the head of a page; anything else ends it.
@@ -36,8 +40,8 @@ BLOCKS = SPACED | frozenset(
     "html body div article section nav aside header footer main address form li dt dd tr td th hr "
     "thead tbody tfoot caption figcaption details summary center menu".split())
 #: An opening tag ends the open elements of its set, up to the nearest border.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "body": {"head"}}
-BORDERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}}
+ENDS = {"li": {"li"}, "option": {"option"}, "optgroup": {"option", "optgroup"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "body": {"head"}}
+BORDERS = {"li": {"ul", "ol", "menu"}, "option": {"select"}, "optgroup": {"select"}, "dt": {"dl"}, "dd": {"dl"}}
 #: The elements of a table that hold each of its parts, and those that hold nothing else.
 SECTIONS = frozenset("table thead tbody tfoot".split())
 HOLDERS = dict.fromkeys("caption colgroup thead tbody tfoot".split(), {"table"}) | {
@@ -45,21 +49,25 @@ HOLDERS = dict.fromkeys("caption colgroup thead tbody tfoot".split(), {"table"})
 FRAMES = SECTIONS | {"tr", "colgroup"}
 
 #: Deeper elements become children of the last one in reach, as in browsers.
-MOST_DEPTH = 150
-#: Cells longer than this are not padded, so one long cell can't blow up a table.
-MOST_PADDING = 40
+MOST_DEPTH = 512
+#: Cells of all columns but the last are wrapped at this width. Only a longer word
+#: sticks out, so one long cell can't blow up a table.
+CELL_WIDTH = 80
 
 
 class Element:
     """A tag with what it contains: texts and elements."""
 
-    __slots__ = ("tag", "hidden", "start", "parts")
+    __slots__ = ("tag", "hidden", "start", "chosen", "parts")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         self.parts: list[Element | str] = []
         found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        self.hidden = tag in UNSEEN or "hidden" in found or bool(HIDDEN_STYLE.search(found.get("style", "")))
+        self.hidden = (tag in UNSEEN or "hidden" in found or tag == "dialog" and "open" not in found
+                       or bool(HIDDEN_STYLE.search(found.get("style", ""))))
+        # An option that was chosen, or a list that shows all of them.
+        self.chosen = "selected" in found or "multiple" in found
         start = found.get("start", "")
         self.start = int(start) if start.isdecimal() and len(start) < 10 else 1
 
@@ -142,7 +150,7 @@ def parse(page: str) -> Element:
                 close({"table"}, {"template"})
             add(element)
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(page, at)
             if not end:
                 break
             element.parts.append(page[at:end.start()])
@@ -187,23 +195,32 @@ def _rows(table: Element) -> list[Element]:
     return found
 
 
+def _wrapped(cell: list[str]) -> list[str]:
+    """The lines of a cell, cut between words where they are too long."""
+    return [part for line in cell for part in (
+        [line] if len(line) <= CELL_WIDTH else wrap(line, CELL_WIDTH, break_long_words=False, break_on_hyphens=False))]
+
+
 def _table(table: Element) -> list[str]:
     """The lines of a table: cells side by side, padded to their columns."""
     rows = []
     for row in _rows(table):
-        cells = [row] if row.tag == "caption" else [
-            p for p in row.parts if isinstance(p, Element) and p.tag in ("td", "th") and not p.hidden]
-        rows.append((row.tag, [layout(cell) for cell in cells]))
+        if row.tag == "caption":
+            rows.append([layout(row)])
+            continue
+        cells = [layout(p) for p in row.parts if isinstance(p, Element) and p.tag in ("td", "th") and not p.hidden]
+        rows.append([*map(_wrapped, cells[:-1]), *cells[-1:]])
     widths: list[int] = []
-    for tag, cells in rows:
-        for at, cell in enumerate(cells if tag == "tr" else []):
+    for cells in rows:
+        # Nothing stands behind the last cell of a row.
+        for at, cell in enumerate(cells[:-1]):
             widths += [0] * (at + 1 - len(widths))
-            widths[at] = max(widths[at], min(MOST_PADDING, max(map(len, cell), default=0)))
+            widths[at] = max(widths[at], min(CELL_WIDTH, max(map(len, cell), default=0)))
     lines = []
-    for _, cells in rows:
+    for cells in rows:
         for at in range(max(map(len, cells), default=0)):
-            parts = [(cell[at] if at < len(cell) else "").ljust(width) for cell, width in zip(cells, widths or [0])]
-            lines.append("  ".join(parts).rstrip())
+            parts = [cell[at] if at < len(cell) else "" for cell in cells]
+            lines.append("  ".join([*map(str.ljust, parts[:-1], widths), parts[-1]]).rstrip())
     return lines
 
 
@@ -215,9 +232,22 @@ def layout(element: Element) -> list[str]:
     return out.lines
 
 
+def _options(element: Element) -> list[Element]:
+    """The options under a closed or open list, in order."""
+    return [found for part in element.parts if isinstance(part, Element) and not part.hidden
+            for found in ([part] if part.tag == "option" else _options(part))]
+
+
 def _flow(element: Element, out: Lines) -> None:
     number = element.start
-    for part in element.parts:
+    parts = element.parts
+    if element.tag == "select":
+        # A closed list shows one option: the one chosen last, or else the first.
+        options = _options(element)
+        if not element.chosen and options:
+            options = [next((option for option in reversed(options) if option.chosen), options[0])]
+        parts = [part for option in options for part in (option, " ")]
+    for part in parts:
         if isinstance(part, str):
             out.text(SPACES.sub(" ", html.unescape(part)))
         elif part.hidden:
@@ -250,13 +280,15 @@ def _plain(element: Element) -> str:
 
 def render(page: str | None) -> str:
     """The visible text of a page; null and empty pages give an empty text."""
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 8 * MOST_DEPTH))
     return "\n".join(layout(parse(page))) if page else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the visible text of ``html``, to every row.
 
-    Broken markup never fails: what cannot be read as a tag is text. Null and
+    Broken markup never fails: what cannot be read as a tag is text, and a tag
+    that never ends takes the rest of the page, as in browsers. Null and
     empty pages give an empty text. A column named ``text`` is replaced.
     """
     def rendered(batch: pd.Series) -> pd.Series:
