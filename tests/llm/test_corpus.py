@@ -148,6 +148,18 @@ def test_repeated_vector_rows_count_once(spark):
     assert sorted(vector_topk.top_k(again, again.where("vec_id < 3"), 5).collect()) == want
 
 
+def test_long_vectors_take_part(spark):
+    vectors = {0: [1.0, 1.0], 1: [1e8, 0.0], 2: [1.0, -3e8], 3: [1e30, 1e30], 4: [-1e30, 1.0], 5: [2.0, 2.0], 6: [3e25, 0.0]}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id): (r["rank"], r.score) for r in vector_topk.top_k(rows, rows, k=6).collect()}
+    whole = {i: [int(256 * x) for x in v] for i, v in vectors.items()}
+    limit = vector_topk.MOST_SCORE
+    for query in vectors:
+        scores = {i: max(-limit, min(limit, sum(a * b for a, b in zip(whole[query], whole[i])))) for i in vectors if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))
+        assert [found[query, i] for i in best] == [(rank, scores[i]) for rank, i in enumerate(best, 1)]
+
+
 @pytest.mark.parametrize("rows", [0, 5, 1003])
 def test_shards_have_exact_sizes_and_slots(spark, rows):
     table = spark.range(rows).withColumn("shard", F.lit("clash"))

@@ -28,8 +28,9 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-#: Words whose tokens a worker process remembers (about 100 MB).
-MEMORY_WORDS = 500_000
+#: Bytes of words whose tokens a task remembers; with tokens and table they take up
+#: to 25 times as much.
+MEMORY_BYTES = 4_000_000
 
 #: ASCII characters that say nothing: all but letters and digits.
 UNREADABLE = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -55,13 +56,19 @@ class WordTokens:
 
         self._model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.is_byte = np.array([self._model.is_byte(i) for i in range(self._model.vocab_size())])
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the words. Processes outlive their tasks, so each task should end with this."""
         self._known: dict[bytes, bytes] = {}
+        self._size = 0
 
     def encode(self, words: list[bytes]) -> dict[bytes, bytes]:
         """A table that has the packed ids of each of ``words``."""
-        if len(self._known) > MEMORY_WORDS:
-            self._known.clear()
+        if self._size > MEMORY_BYTES:
+            self.forget()
         new = list(set(words).difference(self._known))
+        self._size += sum(map(len, new))
         found = self._model.encode([w.decode() for w in new], num_threads=1)
         self._known.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, found))
         return self._known
@@ -147,15 +154,18 @@ def judge_quality(docs: DataFrame, model_file: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = in_use(WordTokens, model_file)
-        for whole in batches:
-            for at in range(0, len(whole), 256):
-                batch = whole.slice(at, 256)
-                found = measure_texts(batch.column(2).to_pylist(), tokens)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), batch.column(3),
-                     *(pa.array(found[name], pa.int64()) for name in COUNTS),
-                     *(pa.array(found[name], pa.float64()) for name in MEASURES)],
-                    ["doc_id", "lang", "text_hash", *COUNTS, *MEASURES])
+        try:
+            for whole in batches:
+                for at in range(0, len(whole), 256):
+                    batch = whole.slice(at, 256)
+                    found = measure_texts(batch.column(2).to_pylist(), tokens)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0), batch.column(1), batch.column(3),
+                         *(pa.array(found[name], pa.int64()) for name in COUNTS),
+                         *(pa.array(found[name], pa.float64()) for name in MEASURES)],
+                        ["doc_id", "lang", "text_hash", *COUNTS, *MEASURES])
+        finally:
+            tokens.forget()
 
     schema = ", ".join(["doc_id bigint, lang string, text_hash bigint", *(f"{n} bigint" for n in COUNTS),
                         *(f"{n} double" for n in MEASURES)])
@@ -169,6 +179,8 @@ def judge_quality(docs: DataFrame, model_file: str) -> DataFrame:
     for name in MEASURES:
         reach = F.col(f"{name}_reach") * scatter
         inside = inside & F.col(name).between(F.col(f"{name}_low") - reach, F.col(f"{name}_high") + reach)
-    return measured.join(bands(measured), "lang", "left").select(
+    # One row for each language: written first, so that Spark knows that it can be
+    # sent to all tasks, and no language's documents go to one of them.
+    return measured.join(materialize(bands(measured)), "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
         *MEASURES)

@@ -23,8 +23,8 @@ from tradeflow.session import materialize
 SCALE = 256
 BINS = 512
 BLOCK_ROWS = 4096
-#: Vectors whose squared length reaches this have scores beyond 64 bits.
-LONGEST = 2.0 ** 62
+#: Scores beyond this count as this, so that they and their distances fit in 64 bits.
+MOST_SCORE = (1 << 62) - 1
 
 BLOCK_SCHEMA = "dims int, longest double, ids binary, vectors binary"
 
@@ -42,7 +42,6 @@ def _blocks(extra: list[str]) -> Callable:
                 same = np.flatnonzero(lengths == dims)
                 vectors = flat[starts[same][:, None] + np.arange(dims)]
                 squares = (vectors ** 2).sum(axis=1)
-                same, vectors, squares = (x[squares < LONGEST] for x in (same, vectors, squares))
                 for at in range(0, len(same), BLOCK_ROWS):
                     rows = same[at:at + BLOCK_ROWS]
                     yield pa.RecordBatch.from_pylist([
@@ -55,19 +54,33 @@ def _blocks(extra: list[str]) -> Callable:
     return run
 
 
-def _scores(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids, their scores and which of them count.
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The exact inner products of whole-numbered rows, up to ``MOST_SCORE`` either way.
 
-    No partial sum exceeds the product of the lengths, so floats that hold
-    integers of that size add up exactly.
+    No partial sum exceeds the product of the lengths, so numbers that hold
+    integers of that size add up exactly. Rows of ``b`` that are too long even for
+    64-bit integers are multiplied with Python's own.
     """
+    lengths = [np.maximum(np.sqrt((rows ** 2).sum(axis=1)), 1) for rows in (a, b)]
+    far = lengths[1] * lengths[0].max() >= MOST_SCORE
+    bound = lengths[0].max() * lengths[1][~far].max(initial=1)
+    kind = np.float32 if bound < 2 ** 23 else np.float64 if bound < 2 ** 52 else np.int64
+    if not far.any():
+        return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+    scores = np.empty((len(a), len(b)), np.int64)
+    if not far.all():
+        scores[:, ~far] = a.astype(kind) @ b[~far].astype(kind).T
+    whole = [np.array([[int(x) for x in row] for row in rows], object) for rows in (a, b[far])]
+    scores[:, far] = np.clip(whole[0] @ whole[1].T, -MOST_SCORE, MOST_SCORE).astype(np.int64)
+    return scores
+
+
+def _scores(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids, their scores and which of them count."""
     queries, ids = np.frombuffer(row["q_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
     a = np.frombuffer(row["q_vectors"]).reshape(len(queries), -1)
     b = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-    bound = (row["longest"] * row["q_longest"]) ** 0.5
-    kind = np.float32 if bound < 2 ** 23 else np.float64 if bound < 2 ** 52 else np.int64
-    scores = (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
-    return queries, ids, scores, queries[:, None] != ids
+    return queries, ids, _products(a, b), queries[:, None] != ids
 
 
 def _histograms(k: int) -> Callable:
@@ -128,7 +141,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``score``, ties ranked by the smaller id; fewer rows if there are fewer
     candidates. Components count as whole multiples of 1 / ``SCALE``. Rows with
     a null id, a null or empty vector or a null, infinite or NaN component take
-    no part, nor do vectors too long for 64-bit scores. Vectors of different
+    no part. Scores beyond ``MOST_SCORE`` count as that. Vectors of different
     length are not compared. An id counts once in each table: of several usable
     rows with one ``vec_id``, the smallest vector is taken, compared component
     by component. An empty table gives an empty result.
@@ -142,7 +155,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = materialize(usable(queries))
     parts = -(-asked.count() // BLOCK_ROWS) or 1
     longest = asked.mapInArrow(_blocks([]), BLOCK_SCHEMA).agg(F.max("longest")).first()[0] or 0.0
-    reach = int((longest * (blocks.agg(F.max("longest")).first()[0] or 0.0)) ** 0.5) + 1
+    furthest = blocks.agg(F.max("longest")).first()[0] or 0.0
+    reach = min(int(longest ** 0.5 * furthest ** 0.5) + 1, MOST_SCORE)
 
     def against(bounds: DataFrame, names: list[str], work: Callable, schema: str) -> DataFrame:
         packed = (asked.join(bounds, "id").select("id", "vector", *names).repartition(parts)
