@@ -92,18 +92,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = materialize(lines.select("id", "doc_id", "line_no", F.when(
         length >= LEAST_CHARS, _segment_keys(F.col("line"), length)).alias("buckets")))
 
+    at = F.struct("doc_id", "line_no")
+    copies = materialize(places.groupBy("id").agg(F.count("*").alias("count"), F.min(at).alias("first"))
+                         .where("count > 1").select("id", "first"))
+    # Each different line enters the index once, however many copies it has.
+    different = (places.where("buckets is not null").join(copies, "id", "left")
+                 .where(F.col("first").isNull() | (at == F.col("first"))).select("id", "buckets"))
+
     def load(ids: DataFrame) -> DataFrame:
         return (lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("payload"))
                 .withColumn("traits", _letter_counts(F.col("payload"))))
 
-    near = link_buckets(places.select("id", "buckets"), load,
-                        lambda a, b: F.levenshtein(a, b, MAX_EDITS) >= 0, _counts_allow)
+    near = link_buckets(different, load, lambda a, b: F.levenshtein(a, b, MAX_EDITS) >= 0, _counts_allow)
     # Lines that occur once and have no near match are not looked at again.
-    often = materialize(places.groupBy("id").count().join(near, "id", "left")
-                        .where("count > 1 or component is not null")
+    often = materialize(copies.select("id").join(near, "id", "full")
                         .select("id", F.coalesce("component", "id").alias("component")))
-    repeated = materialize(places.select("id", F.struct("doc_id", "line_no").alias("at")).join(often, "id")
-                           .select("component", "at"))
+    repeated = materialize(places.select("id", at.alias("at")).join(often, "id").select("component", "at"))
     firsts = repeated.groupBy("component").agg(F.min("at").alias("first"))
     return (repeated.join(firsts, "component").where("at != first")
             .select("at.doc_id", "at.line_no", F.col("first.doc_id").alias("first_doc_id"),

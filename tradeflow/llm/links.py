@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.session import materialize
@@ -59,13 +59,24 @@ def shared_buckets(members: DataFrame, name: str = "id") -> DataFrame:
     return materialize(dealt.join(several, "bucket", "left_semi").distinct())
 
 
+def shared_by_several(members: DataFrame) -> DataFrame:
+    """Explode ``buckets`` into ``bucket``, without buckets that hold one row only.
+
+    The entries, far more than the rows, are dealt once: next to each other in the
+    order of their bucket, they show whether they have company.
+    """
+    entries = members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    beside = Window.partitionBy("bucket").orderBy("id")
+    company = (F.lag("id").over(beside) != F.col("id")) | (F.lead("id").over(beside) != F.col("id"))
+    return materialize(entries.withColumn("_company", company).where("_company").select("bucket", "id"))
+
+
 def link_buckets(members: DataFrame, load: Callable[[DataFrame], DataFrame],
                  linked: Callable[[Column, Column], Column],
                  possible: Callable[[Column, Column], Column]) -> DataFrame:
     """Components of rows that share a bucket and pass a test in pairs.
 
-    ``members`` has ``id`` (bigint; equal ids have equal buckets) and ``buckets``
-    (array<bigint>). ``load(ids)`` gives ``id``, ``payload`` and ``traits``, a short
+    ``members`` has ``id`` (bigint) and ``buckets`` (array<bigint>). ``load(ids)`` gives ``id``, ``payload`` and ``traits``, a short
     summary of the payload, for a table of ids. ``linked(p, q)`` says whether two
     payloads are linked, and ``possible(p, q)`` is false only for the traits of
     payloads that are not. Returns ``id`` and
@@ -78,8 +89,9 @@ def link_buckets(members: DataFrame, load: Callable[[DataFrame], DataFrame],
     outside a bucket's main component is compared with all rows of the others
     whose traits leave a link possible, so none between two components is missed.
     """
-    rows = shared_buckets(members)
-    loaded = materialize(load(rows.select("id").distinct()))
+    rows = shared_by_several(members)
+    # Written first, so that Spark knows whether the list can go to all tasks.
+    loaded = materialize(load(materialize(rows.select("id").distinct())))
     payloads, traits = loaded.select("id", "payload"), loaded.select("id", "traits")
     links = None
     components = None
