@@ -92,11 +92,14 @@ def test_a_dominant_date_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(200_000, numPartitions=8).select(
         F.col("id").alias("record_id"), F.xxhash64("id").alias("price"),
         F.expr("date_from_unix_date(if(id % 10 = 0, int(id / 10 % 20), 99))").alias("trade_date"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
         trades.write_store(rows, str(tmp_path / "store"))
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "store").glob("trade_date=*")}
     # A small date that Spark deals with the large one is split as well.
     assert files.pop("trade_date=1970-04-10") >= 8 and sorted(files.values())[:15] == [1] * 15 and len(files) == 20
