@@ -130,3 +130,37 @@ def test_csv_is_read_by_header_name_in_any_column_order(spark, tmp_path):
     assert len(got) == 3
     for g, w in zip(got, want):
         assert g[1:] == w[1:] and (g[0] == w[0] or (g[0] != g[0] and w[0] != w[0]))
+
+
+def test_a_task_of_a_large_fit_reads_little(spark):
+    from tradeflow.operators import model
+    rows = 50_000_000
+    tasks = model._dealt(spark.range(1), rows, model.ROWS_PER_TASK, ["id"], ["id"]).rdd.getNumPartitions()
+    assert rows / tasks * 1_400 < 500e6  # bytes that the forest keeps for a row
+
+
+def test_packs_hold_every_row(spark):
+    from tradeflow.operators import model
+    rows = spark.range(1000).selectExpr("if(id < 900, 0, id % 7) as a", "id % 2 as b")
+    packs = model.in_packs(rows, ["a", "b"], 12.5)
+    assert packs.where("_weight > 12.5").isEmpty() and packs.count() < 100
+    held = packs.groupBy("a", "b").agg(F.round(F.sum("_weight")).cast("bigint").alias("count"))
+    assert held.exceptAll(rows.groupBy("a", "b").count()).isEmpty() and held.count() == 14
+
+
+def test_a_forest_grown_on_packs_predicts_like_one_grown_on_rows(spark, tmp_path):
+    from tradeflow.operators import model
+    # Made-up trades: the label follows price and quantity, but every eleventh is turned round.
+    rows = spark.range(20_000).selectExpr(
+        "id", "id * 7919 % 10007 / 100 as price", "exp(id * 104729 % 1009 / 100) as quantity", "id % 2 * 1.0D as is_buy")
+    rows = rows.selectExpr("*", "cast((price + 10 * ln(quantity) > 90) != (id % 11 = 0) as int) as target")
+    fits = [model.fit_direction_model(rows, num_trees=20),
+            model.fit_direction_model(rows, num_trees=20, most_single_rows=4_000),
+            model.fit_direction_model(rows.repartition(3, "price"), num_trees=20, most_single_rows=4_000)]
+    fits[1] = model.load_model(model.save_model(fits[1], str(tmp_path / "packed")))
+    found = rows
+    for place, fitted in enumerate(fits):
+        found = model.score(found, fitted).withColumnRenamed("prediction", f"p{place}")
+    assert set(found.columns) == {*rows.columns, "scored", "p0", "p1", "p2"}
+    alike, right, same = found.selectExpr("avg(int(p0 = p1))", "avg(int(p1 = target))", "avg(int(p1 = p2))").first()
+    assert alike > 0.96 and right > 0.85 and same == 1
