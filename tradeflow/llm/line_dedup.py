@@ -19,6 +19,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.llm.few_matches import join_few
 from tradeflow.llm.links import link_buckets
 from tradeflow.session import materialize
 
@@ -96,18 +97,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copies = materialize(places.groupBy("id").agg(F.count("*").alias("count"), F.min(at).alias("first"))
                          .where("count > 1").select("id", "first"))
     # Each different line enters the index once, however many copies it has.
-    different = (places.where("buckets is not null").join(copies, "id", "left")
+    different = (join_few(places.where("buckets is not null"), copies, "id", "left")
                  .where(F.col("first").isNull() | (at == F.col("first"))).select("id", "buckets"))
 
     def load(ids: DataFrame) -> DataFrame:
-        return (lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("payload"))
+        return (join_few(lines, ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("payload"))
                 .withColumn("traits", _letter_counts(F.col("payload"))))
 
     near = link_buckets(different, load, lambda a, b: F.levenshtein(a, b, MAX_EDITS) >= 0, _counts_allow)
     # Lines that occur once and have no near match are not looked at again.
     often = materialize(copies.select("id").join(near, "id", "full")
                         .select("id", F.coalesce("component", "id").alias("component")))
-    repeated = materialize(places.select("id", at.alias("at")).join(often, "id").select("component", "at"))
+    repeated = materialize(join_few(places.select("id", at.alias("at")), often, "id", "inner").select("component", "at"))
     firsts = repeated.groupBy("component").agg(F.min("at").alias("first"))
     return (repeated.join(firsts, "component").where("at != first")
             .select("at.doc_id", "at.line_no", F.col("first.doc_id").alias("first_doc_id"),
@@ -131,8 +132,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     shorter = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
     count = F.coalesce(F.size("_repeated"), F.lit(0))
-    return (docs.join(repeated, "doc_id", "left").select(
+    return (join_few(docs, repeated, "doc_id", "left").select(
         *(F.when(F.col("_repeated").isNotNull(), shorter).otherwise(F.col("text")).alias("text")
-          if name == "text" else docs[name] for name in docs.columns),
+          if name == "text" else F.col(name) for name in docs.columns),
         F.when(F.col("text").isNotNull(), F.size(lines)).otherwise(0).cast("bigint").alias("n_lines"),
         F.greatest(count, F.lit(0)).cast("bigint").alias("n_repeated")))
