@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.llm.few_matches import join_few
 from tradeflow.session import materialize
 
 #: Rounds in which every bucket is compared with one of its members only.
@@ -49,14 +50,13 @@ def shared_buckets(members: DataFrame, name: str = "id") -> DataFrame:
     """Explode ``buckets`` into ``bucket``, without buckets that hold one ``name`` only.
 
     The list of shared buckets is written first: most buckets hold one row, so
-    it is often small enough for Spark to broadcast it instead of dealing out
-    all rows again.
+    few rows need to be dealt out again.
     """
     others = [column for column in members.columns if column != "buckets"]
     dealt = members.select(*others, F.explode(F.array_distinct("buckets")).alias("bucket"))
     several = materialize(dealt.groupBy("bucket").agg(F.min(name).alias("low"), F.max(name).alias("high"))
                           .where("low != high").select("bucket"))
-    return materialize(dealt.join(several, "bucket", "left_semi").distinct())
+    return materialize(join_few(dealt, several, "bucket", "left_semi").distinct())
 
 
 def shared_by_several(members: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.llm.few_matches import join_few
 from tradeflow.llm.set_links import link_sets
 from tradeflow.session import materialize
 
@@ -139,7 +140,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                           .agg(F.min("doc_id").alias("id"), F.any_value("buckets").alias("buckets")))
 
     def load(ids: DataFrame) -> DataFrame:
-        wanted = docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        wanted = join_few(docs, ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
         return wanted.select("text").mapInArrow(_whole_sets, "key bigint, marks array<bigint>")
 
     components = link_sets(classes, load, SIMILARITY_PERCENT)
