@@ -164,3 +164,30 @@ def test_a_forest_grown_on_packs_predicts_like_one_grown_on_rows(spark, tmp_path
     assert set(found.columns) == {*rows.columns, "scored", "p0", "p1", "p2"}
     alike, right, same = found.selectExpr("avg(int(p0 = p1))", "avg(int(p1 = target))", "avg(int(p1 = p2))").first()
     assert alike > 0.96 and right > 0.85 and same == 1
+
+
+def test_answers_looked_up_by_bin_are_those_of_the_forest(spark, monkeypatch):
+    from tradeflow.operators import model
+    # Made-up trades, some of them without a usable price or quantity.
+    rows = spark.range(6_000).selectExpr(
+        "id", "if(id % 50 = 3, null, id * 7919 % 10007 / 100) as price", "id % 2 * 1.0D as is_buy",
+        "if(id % 50 = 4, double('nan'), exp(id * 104729 % 1009 / 100)) as quantity")
+    rows = rows.selectExpr("*", "cast(price + 10 * ln(quantity) > 90 as int) as target")
+    fitted = model.fit_direction_model(rows, num_trees=10, most_single_rows=1_000)
+    assert model.answers_by_bin(fitted) is not None
+    looked_up = model.score(rows, fitted)
+    monkeypatch.setattr(model, "MOST_ANSWERS", 1)
+    assert model.answers_by_bin(fitted) is None
+    asked = model.score(rows, fitted)
+    assert looked_up.columns == asked.columns
+    assert looked_up.exceptAll(asked).isEmpty() and asked.exceptAll(looked_up).isEmpty()
+    assert looked_up.select("prediction").distinct().count() == 2
+
+
+def test_rows_are_drawn_by_their_values_in_proportion(spark):
+    from tradeflow.operators import model
+    rows = spark.range(30_000).selectExpr("if(id < 10000, 0, id) as a", "id % 1 as b")
+    drawn = model.drawn_by_values(rows, ["a", "b"], 0.1)
+    assert drawn.exceptAll(model.drawn_by_values(rows.repartition(5), ["a", "b"], 0.1)).isEmpty()
+    common, all_drawn = drawn.selectExpr("sum(if(a = 0, _drawn, 0))", "sum(_drawn)").first()
+    assert common in (1000, 1001) and 2800 < all_drawn < 3200
