@@ -46,53 +46,52 @@ FILE_SCHEMA = ("part int, first bigint, size bigint, doc_ids array<bigint>, "
 
 
 def _selectors(ids: np.ndarray) -> np.ndarray:
-    """For each position, the selector of the fullest word that can start there."""
-    widest = int(COUNTS.max())
-    window = np.zeros(len(ids) + widest, np.uint8)
-    window[:len(ids)] = np.frexp(ids.astype(np.float64))[1]
-    chosen = np.where(window[:len(ids)] > 60, 0, 15).astype(np.uint8)
+    """For each place in each row of ``ids``, the selector of the fullest word that
+    can start there. The last places of a row, as many as a word can hold, are zeros."""
+    window = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
+    chosen = np.where(window > 60, 0, 15).astype(np.uint8)
     span = 1
     for selector in range(14, 0, -1):
         more = int(COUNTS[selector]) - span
-        window = np.maximum(window[:-more], window[more:])
+        window = np.maximum(window[:, :-more], window[:, more:])
         span += more
-        fits = window[:len(ids)] <= BITS[selector]
+        fits = window <= BITS[selector]
         if not fits.any():
             break
-        chosen[fits] = selector
+        chosen[:, :fits.shape[1]][fits] = selector
     return chosen
 
 
-def _pack_block(ids: np.ndarray, escapes: list[int]) -> np.ndarray:
-    chosen = _selectors(ids)
-    steps, starts, at = COUNTS[chosen].tolist(), [], 0
-    while at < len(ids):
-        starts.append(at)
-        at += steps[at]
-    starts = np.array(starts)
+def pack(ids: np.ndarray) -> bytes:
+    """Pack unsigned 64-bit ids; see the module's text for the layout."""
+    ids = np.asarray(ids, np.uint64)
+    whole, rest = divmod(len(ids), BLOCK_IDS)
+    sizes = [BLOCK_IDS] * whole + [rest] * (rest > 0)
+    # One block in each row, with room for a word that starts at its last id.
+    rows = np.zeros((len(sizes), BLOCK_IDS + int(COUNTS.max())), np.uint64)
+    rows[:whole, :BLOCK_IDS] = ids[:whole * BLOCK_IDS].reshape(whole, BLOCK_IDS)
+    rows[whole:, :rest] = ids[whole * BLOCK_IDS:]
+    chosen, padded = _selectors(rows).ravel(), rows.ravel()
+    steps, starts, offsets = COUNTS[chosen].tolist(), [], []
+    for block, size in enumerate(sizes):
+        offsets.append(len(starts))
+        at = block * rows.shape[1]
+        end = at + size
+        while at < end:
+            starts.append(at)
+            at += steps[at]
+    starts = np.array(starts, np.int64)
     chosen = chosen[starts].astype(np.uint64)
-    words = chosen << np.uint64(60)
-    padded = np.concatenate([ids, np.zeros(int(COUNTS.max()), np.uint64)])
+    words, escapes = chosen << np.uint64(60), np.zeros(0, np.uint64)
     for selector in np.unique(chosen):
-        rows = np.flatnonzero(chosen == selector)
+        found = np.flatnonzero(chosen == selector)
         if selector == 0:
-            words[rows] = np.arange(len(escapes), len(escapes) + len(rows), dtype=np.uint64)
-            escapes.extend(ids[starts[rows]].tolist())
+            words[found] = np.arange(len(found), dtype=np.uint64)
+            escapes = padded[starts[found]]
             continue
-        lane = np.arange(COUNTS[int(selector)])
-        shifts = (lane * BITS[int(selector)]).astype(np.uint64)
-        words[rows] |= np.bitwise_or.reduce(padded[starts[rows, None] + lane] << shifts, axis=1)
-    return words
-
-
-def pack(ids: np.ndarray) -> bytes:
-    """Pack unsigned 64-bit ids; see the module's text for the layout."""
-    ids = np.asarray(ids, np.uint64)
-    escapes: list[int] = []
-    blocks = [_pack_block(ids[at:at + BLOCK_IDS], escapes) for at in range(0, len(ids), BLOCK_IDS)]
-    offsets = np.cumsum([0, *map(len, blocks)])[:len(blocks)]
-    head = [len(ids), len(blocks), len(escapes)]
-    parts = [np.array(head), offsets, *blocks, np.array(escapes, np.uint64)]
+        for lane in range(COUNTS[int(selector)]):
+            words[found] |= padded[starts[found] + lane] << np.uint64(lane * BITS[int(selector)])
+    parts = [np.array([len(ids), len(sizes), len(escapes)]), np.array(offsets), words, escapes]
     return b"".join(part.astype("<u8").tobytes() for part in parts)
 
 
